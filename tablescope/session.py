@@ -23,6 +23,7 @@ def build_session(master: str | None = None, app_name: str = "tablescope", **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     defaults.update({k: str(v) for k, v in conf.items()})
     for k, v in defaults.items():
