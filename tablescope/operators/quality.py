@@ -167,19 +167,20 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
 
 
 def fill_values(df: DataFrame, medians_exact: bool = True) -> dict[str, object]:
-    """Fill value per column: exact median for numeric columns, the most frequent
-    value (ties to the smallest) for string columns. One entry per column at
-    most, so the result is bounded by the schema."""
+    """Fill value per column with gaps: exact median for numeric columns, the most
+    frequent value (ties to the smallest) for string columns. One entry per
+    column at most, so the result is bounded by the schema."""
     from tablescope.operators.profile import numeric_summary, value_summary
 
     out: dict[str, object] = {}
     num = [f for f in df.schema.fields if f.dataType.typeName() in ("byte", "short", "integer", "long", "float", "double")]
     if num:
-        for r in numeric_summary(df, [f.name for f in num], exact=medians_exact).select("column_name", "median").collect():
+        summary = numeric_summary(df, [f.name for f in num], exact=medians_exact)
+        for r in summary.where("n_missing > 0").select("column_name", "median").collect():
             out[r["column_name"]] = r["median"]
     strs = [f.name for f in df.schema.fields if is_string(f.dataType)]
     if strs:
-        for r in value_summary(df, strs).select("column_name", "mode").collect():
+        for r in value_summary(df, strs).where("n_missing > 0").select("column_name", "mode").collect():
             out[r["column_name"]] = r["mode"]
     return out
 
