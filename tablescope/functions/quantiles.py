@@ -4,17 +4,19 @@
 aggregation buffer, so a global median of a continuous column over a very large
 table would land in a single task. Here the work is split in two passes:
 
-1. A mergeable sketch (``percentile_approx``, rank error at most n/accuracy)
-   brackets each wanted rank between two values ``lo`` and ``hi``.
+1. Per group, count, minimum and maximum. Only groups of more than
+   ``accuracy`` values also get a mergeable sketch (``percentile_approx``,
+   rank error at most n/accuracy) that brackets each wanted rank between two
+   values ``lo`` and ``hi``; a smaller group's bracket is its whole range.
+   Sketch buffers thus exist only for the few large groups.
 2. Each row is classed as below, inside or above the bracket and counted per
    distinct value; map-side partial aggregation collapses the below and above
    classes to one row per partition. A running count over the few remaining
    rows per group gives exact global ranks.
 
-Only about 6n/accuracy distinct values per group and wanted rank are ever held
-together. Groups of at most ``accuracy`` values skip the sketch (the bracket is
-the whole group). A bracket that misses its rank raises instead of answering
-wrongly.
+Only about max(accuracy, 6n/accuracy) distinct values per group and wanted
+rank are ever held together. A bracket that misses its rank raises instead of
+answering wrongly.
 
 Positions follow linear interpolation at p * (n - 1) over the sorted values
 (0-based), as NumPy, pandas and Spark's ``percentile`` do.
@@ -55,66 +57,72 @@ def exact_quantiles(
     for p in probs:
         fracs += [max(0.0, p - margin), min(1.0, p + margin)]
 
-    # Pass 1: group size and a bracket around each wanted rank.
-    sketch = df.groupBy(*keys).agg(
-        F.count(v).alias("_n"),
-        F.min(v).alias("_min"),
-        F.max(v).alias("_max"),
-        F.percentile_approx(v, fracs, accuracy).alias("_approx"),
+    # Pass 1: group size and range; a sketch only for groups too large to take whole.
+    stats = df.groupBy(*keys).agg(
+        F.count(v).alias("__q_n"),
+        F.min(v).alias("__q_min"),
+        F.max(v).alias("__q_max"),
         *extra_aggs,
     )
-    extra_names = [c for c in sketch.columns if c not in set(keys) | {"_n", "_min", "_max", "_approx"}]
-    small = F.col("_n") <= F.lit(accuracy)
-    brackets = sketch.select(
+    extra_names = [c for c in stats.columns if c not in set(keys) | {"__q_n", "__q_min", "__q_max"}]
+    large = stats.where(F.col("__q_n") > accuracy).select(*keys)
+    sketch = (
+        df.join(F.broadcast(large) if keys else large, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.percentile_approx(v, fracs, accuracy).alias("__q_approx"))
+    )
+    stats_b = stats.join(sketch, keys, "left") if keys else stats.crossJoin(sketch)
+    small = F.col("__q_approx").isNull()
+    brackets = stats_b.select(
         *keys,
-        "_n",
+        "__q_n",
         F.explode(
             F.array(
                 *[
                     F.struct(
-                        F.lit(i).alias("_p"),
-                        (F.lit(float(p)) * (F.col("_n") - 1)).alias("_pos"),
-                        F.when(small, F.col("_min")).otherwise(F.col("_approx")[2 * i]).alias("_lo"),
-                        F.when(small, F.col("_max")).otherwise(F.col("_approx")[2 * i + 1]).alias("_hi"),
+                        F.lit(i).alias("__q_p"),
+                        (F.lit(float(p)) * (F.col("__q_n") - 1)).alias("__q_pos"),
+                        F.when(small, F.col("__q_min")).otherwise(F.col("__q_approx")[2 * i]).alias("__q_lo"),
+                        F.when(small, F.col("__q_max")).otherwise(F.col("__q_approx")[2 * i + 1]).alias("__q_hi"),
                     )
                     for i, p in enumerate(probs)
                 ]
             )
-        ).alias("_b"),
-    ).select(*keys, "_n", "_b.*")
+        ).alias("__q_b"),
+    ).select(*keys, "__q_n", "__q_b.*")
 
     # Pass 2: count below / inside (per distinct value) / above each bracket.
-    tag = F.when(v < F.col("_lo"), 0).when(v > F.col("_hi"), 2).otherwise(1)
+    tag = F.when(v < F.col("__q_lo"), 0).when(v > F.col("__q_hi"), 2).otherwise(1)
     counted = (
         df.where(v.isNotNull())
-        .join(brackets.where(F.col("_n") > 0), keys)
-        .select(*keys, "_n", "_p", "_pos", tag.alias("_tag"), F.when(tag == 1, v).alias("_v"))
-        .where(F.col("_tag") < 2)
-        .groupBy(*keys, "_n", "_p", "_pos", "_tag", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .join(brackets.where(F.col("__q_n") > 0), keys)
+        .select(*keys, "__q_n", "__q_p", "__q_pos", tag.alias("__q_tag"), F.when(tag == 1, v).alias("__q_v"))
+        .where(F.col("__q_tag") < 2)
+        .groupBy(*keys, "__q_n", "__q_p", "__q_pos", "__q_tag", "__q_v")
+        .agg(F.count(F.lit(1)).alias("__q_c"))
     )
-    w = Window.partitionBy(*keys, "_p").orderBy("_tag", "_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counted.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
-    r0 = F.floor(F.col("_pos"))
-    r1 = F.ceil(F.col("_pos"))
-    covers0 = (F.col("_start") <= r0) & (r0 < F.col("_end"))
-    covers1 = (F.col("_start") <= r1) & (r1 < F.col("_end"))
-    picked = ranked.groupBy(*keys, "_n", "_p", "_pos").agg(
-        F.max(F.when(covers0, F.col("_v"))).alias("_x0"),
-        F.max(F.when(covers1, F.col("_v"))).alias("_x1"),
-        F.max(F.when((covers0 | covers1) & (F.col("_tag") != 1), 1).otherwise(0)).alias("_miss"),
+    w = Window.partitionBy(*keys, "__q_p").orderBy("__q_tag", "__q_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("__q_end", F.sum("__q_c").over(w)).withColumn("__q_start", F.col("__q_end") - F.col("__q_c"))
+    r0 = F.floor(F.col("__q_pos"))
+    r1 = F.ceil(F.col("__q_pos"))
+    covers0 = (F.col("__q_start") <= r0) & (r0 < F.col("__q_end"))
+    covers1 = (F.col("__q_start") <= r1) & (r1 < F.col("__q_end"))
+    picked = ranked.groupBy(*keys, "__q_n", "__q_p", "__q_pos").agg(
+        F.max(F.when(covers0, F.col("__q_v"))).alias("__q_x0"),
+        F.max(F.when(covers1, F.col("__q_v"))).alias("__q_x1"),
+        F.max(F.when((covers0 | covers1) & (F.col("__q_tag") != 1), 1).otherwise(0)).alias("__q_miss"),
     )
-    frac = F.col("_pos") - r0
+    frac = F.col("__q_pos") - r0
     interpolated = (
-        F.when(r0 == r1, F.col("_x0"))
-        .when(frac == 0.5, (F.col("_x0") + F.col("_x1")) / 2.0)
-        .otherwise((r1 - F.col("_pos")) * F.col("_x0") + frac * F.col("_x1"))
+        F.when(r0 == r1, F.col("__q_x0"))
+        .when(frac == 0.5, (F.col("__q_x0") + F.col("__q_x1")) / 2.0)
+        .otherwise((r1 - F.col("__q_pos")) * F.col("__q_x0") + frac * F.col("__q_x1"))
     )
-    checked = F.when(F.col("_miss") == 0, interpolated).otherwise(
+    checked = F.when(F.col("__q_miss") == 0, interpolated).otherwise(
         F.raise_error(F.lit("exact quantile bracket missed its rank")).cast("double")
     )
-    answer = picked.select(*keys, "_n", "_p", checked.alias("_q"))
+    answer = picked.select(*keys, "__q_n", "__q_p", checked.alias("__q_q"))
     wide = answer.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_p") == i, F.col("_q"))).alias(name) for i, name in enumerate(names)],
+        *[F.max(F.when(F.col("__q_p") == i, F.col("__q_q"))).alias(name) for i, name in enumerate(names)],
     )
-    return sketch.select(*keys, F.col("_n").alias("n"), *extra_names).join(wide, keys, "left")
+    return stats.select(*keys, F.col("__q_n").alias("n"), *extra_names).join(wide, keys, "left")
