@@ -34,9 +34,7 @@ def current_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
     The feed is upserted into a target table keyed by booking_id; running the same
     merge again leaves the target unchanged."""
     feed = read_table(spark, tables_dir, "bookings")
-    target = new_work_dir(spark, "bookings_current")
-    upsert_latest(spark, feed, target, ["booking_id"], "updated_at")
-    return upsert_latest(spark, feed, target, ["booking_id"], "updated_at")
+    return upsert_latest(spark, feed, new_work_dir(spark, "bookings_current"), ["booking_id"], "updated_at")
 
 
 CURRENT_BOOKINGS_SQL = """
