@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.columns import col, dtype_of, is_integral, numeric_columns, numeric_value, present, string_columns
 from tablescope.functions.hashing import DEFAULT_SEED, seeded_hash
-from tablescope.functions.datetimes import parse_day
+from tablescope.functions.datetimes import parse_day, utc_day
 from tablescope.functions.numbers import pct, round_half_up, sturges_bins
 from tablescope.functions.quantiles import exact_quantiles
 
@@ -276,7 +276,7 @@ def time_series(df: DataFrame, x: str, y: str, aggregation: str = "mean", k: int
     from tablescope.functions.columns import is_temporal
 
     dt = dtype_of(df, x)
-    day = F.to_date(col(x)) if is_temporal(dt) else parse_day(col(x).cast("string"))
+    day = utc_day(col(x)) if is_temporal(dt) else parse_day(col(x).cast("string"))
     rows = df.select(day.alias("_d"), _num(df, y).alias("v")).where(F.col("_d").isNotNull() & F.col("v").isNotNull())
     g = rows.groupBy("_d").agg(round_half_up(aggregate_value(F.col("v"), aggregation), digits).alias("value"))
     top = g.orderBy("_d").limit(k)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablescope.functions.datetimes import utc_day
 from tablescope.operators.text import tag_questions
 from tablescope.streaming.batches import batch_sink, read_partials, read_stream, start
 
@@ -14,7 +15,7 @@ PARTIAL_SCHEMA = "day date, intent string, messages bigint, confidence_sum doubl
 
 def intent_partials(batch: DataFrame) -> DataFrame:
     tagged = tag_questions(batch, "question", ["asked_at"])
-    return tagged.groupBy(F.to_date("asked_at").alias("day"), "intent").agg(
+    return tagged.groupBy(utc_day(F.col("asked_at")).alias("day"), "intent").agg(
         F.count(F.lit(1)).alias("messages"), F.sum("confidence").alias("confidence_sum")
     )
 

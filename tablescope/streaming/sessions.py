@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablescope.functions.columns import missing
+from tablescope.functions.datetimes import utc_day
 from tablescope.functions.numbers import round_half_up
 from tablescope.operators.quality import score_columns
 from tablescope.streaming.batches import batch_sink, read_partials, read_stream, start
@@ -26,7 +27,7 @@ def daily_device_partials(sessions: DataFrame) -> DataFrame:
     converted = F.col("converted") == 1
     has_price = F.col("price").isNotNull() & ~F.isnan("price")
     revenue = F.when(converted & has_price, F.col("price").cast("decimal(24,6)") * F.col("quantity").cast("decimal(12,0)"))
-    return sessions.groupBy(F.to_date("event_time").alias("day"), "device_type").agg(
+    return sessions.groupBy(utc_day(F.col("event_time")).alias("day"), "device_type").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count_if(converted).alias("conversions"),
         F.sum(revenue).cast("decimal(38,6)").alias("revenue"),
