@@ -47,25 +47,34 @@ def normalize_question(text: Column) -> Column:
     return F.regexp_replace(F.lower(text), _EDGE_SPACE, "")
 
 
-def tag_intent(text: Column, rules: Sequence[tuple[str, Sequence[str], float]] = INTENT_RULES) -> Column:
-    """A struct (intent, confidence) for a text column; null or empty text is 'general'."""
+def rule_index(text: Column, rules: Sequence[tuple[str, Sequence[str], float]] = INTENT_RULES) -> Column:
+    """0-based index of the first rule group with a keyword in the text; len(rules) when none."""
     q = F.coalesce(normalize_question(text), F.lit(""))
-    intent = None
-    conf = None
-    for label, words, c in rules:
+    idx = None
+    for i, (_label, words, _c) in enumerate(rules):
         hit = F.lit(False)
         for w in dict.fromkeys(words):
             hit = hit | q.contains(w)
-        intent = F.when(hit, F.lit(label)) if intent is None else intent.when(hit, F.lit(label))
-        conf = F.when(hit, F.lit(float(c))) if conf is None else conf.when(hit, F.lit(float(c)))
-    intent = intent.otherwise(F.lit(FALLBACK_INTENT[0]))
-    conf = conf.otherwise(F.lit(FALLBACK_INTENT[1]))
-    return F.struct(intent.alias("intent"), conf.alias("confidence"))
+        idx = F.when(hit, F.lit(i)) if idx is None else idx.when(hit, F.lit(i))
+    return idx.otherwise(F.lit(len(rules)))
+
+
+def tag_intent(text: Column, rules: Sequence[tuple[str, Sequence[str], float]] = INTENT_RULES) -> Column:
+    """A struct (intent, confidence) for a text column; null or empty text is 'general'."""
+    labels = F.array(*[F.lit(r[0]) for r in rules], F.lit(FALLBACK_INTENT[0]))
+    confs = F.array(*[F.lit(float(r[2])) for r in rules], F.lit(FALLBACK_INTENT[1]))
+    i = rule_index(text, rules) + 1
+    return F.struct(F.element_at(labels, i).alias("intent"), F.element_at(confs, i).alias("confidence"))
 
 
 def tag_questions(df: DataFrame, text: str, keep: Sequence[str] = ()) -> DataFrame:
-    """``keep`` columns plus intent and confidence for every row of ``df``."""
-    return df.select(*keep, tag_intent(F.col(text)).alias("_t")).select(*keep, "_t.intent", "_t.confidence")
+    """``keep`` columns plus intent and confidence for every row of ``df``; the rules are
+    evaluated once per row, then mapped to label and confidence."""
+    rules = INTENT_RULES
+    labels = F.array(*[F.lit(r[0]) for r in rules], F.lit(FALLBACK_INTENT[0]))
+    confs = F.array(*[F.lit(float(r[2])) for r in rules], F.lit(FALLBACK_INTENT[1]))
+    staged = df.select(*keep, (rule_index(F.col(text), rules) + 1).alias("_rule"))
+    return staged.select(*keep, F.element_at(labels, F.col("_rule")).alias("intent"), F.element_at(confs, F.col("_rule")).alias("confidence"))
 
 
 def rules_as_sql_case(text_sql: str, rules=INTENT_RULES) -> tuple[str, str]:
