@@ -54,8 +54,8 @@ def _add(seen: np.ndarray, again: np.ndarray, hashes: np.ndarray) -> None:
     seen[unique] = True
 
 
-def build_repeat_filter(hashes: DataFrame, rows: int) -> np.ndarray:
-    """The packed "repeated" filter over the one long column of ``hashes``."""
+def build_filter(hashes: DataFrame, rows: int, repeated: bool = True) -> np.ndarray:
+    """The packed "repeated" or else "seen" filter over the one long column of ``hashes``."""
     bits = 1 << int(np.clip(np.ceil(np.log2(max(rows, 1) * 16)), 19, np.log2(MAX_BITS)))
     name = hashes.columns[0]
 
@@ -74,27 +74,27 @@ def build_repeat_filter(hashes: DataFrame, rows: int) -> np.ndarray:
             s = np.frombuffer(s, np.uint8)
             again |= np.frombuffer(a, np.uint8) | (seen & s)
             seen |= s
-        return pd.DataFrame({"segment": [group["segment"].iloc[0]], "again": [again.tobytes()]})
+        return pd.DataFrame({"segment": [group["segment"].iloc[0]], "bits": [(again if repeated else seen).tobytes()]})
 
     parts = hashes.coalesce(BUILD_TASKS).mapInArrow(local, "segment int, seen binary, again binary")
     out = np.zeros((bits // 8 // SEGMENT, SEGMENT), np.uint8)
-    for r in parts.groupBy("segment").applyInPandas(merge, "segment int, again binary").toLocalIterator():
-        out[r.segment] = np.frombuffer(r.again, np.uint8)
+    for r in parts.groupBy("segment").applyInPandas(merge, "segment int, bits binary").toLocalIterator():
+        out[r.segment] = np.frombuffer(r.bits, np.uint8)
     return out.ravel()
 
 
-def repeat_test(spark: SparkSession, packed: np.ndarray) -> Callable[[Column], Column]:
-    """A column function: true where a hash may occur more than once."""
+def filter_test(spark: SparkSession, packed: np.ndarray) -> Callable[[Column], Column]:
+    """A column function: true where a hash may be in the filter."""
     shared = spark.sparkContext.broadcast(packed)
 
     @pandas_udf("boolean")
-    def maybe_repeated(h: pd.Series) -> pd.Series:
+    def maybe_there(h: pd.Series) -> pd.Series:
         filt = shared.value
         pos = bit_positions(h.to_numpy(), len(filt) * 8)
         hit = (filt[pos >> np.uint64(3)] >> (np.uint64(7) - (pos & np.uint64(7))).astype(np.uint8)) & 1
         return pd.Series(hit.all(axis=0))
 
-    return maybe_repeated
+    return maybe_there
 
 
 def duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     row stays, and the SHA-256 of the normalised text."""
     keys = stage(docs.select("doc_id", F.sha2(normalised(text_of()), 256).alias("text_sha256")), "dedup-keys")
     h = F.xxhash64("text_sha256")
-    test = repeat_test(docs.sparkSession, build_repeat_filter(keys.select(h.alias("h")), keys.count()))
+    test = filter_test(docs.sparkSession, build_filter(keys.select(h.alias("h")), keys.count()))
     flagged = stage(keys.withColumn("maybe", test(h)), "dedup-flagged")
     unique = flagged.where(~F.col("maybe")).select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
     maybe = flagged.where("maybe").select("doc_id", "text_sha256")
@@ -118,7 +118,7 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     names = docs.columns
     keyed = docs.withColumn("__key", F.sha2(normalised(text_of()), 256)).withColumn("__hash", F.xxhash64("__key"))
     hashes = stage(keyed.select("__hash"), "dedup-hashes")
-    test = repeat_test(docs.sparkSession, build_repeat_filter(hashes, hashes.count()))
+    test = filter_test(docs.sparkSession, build_filter(hashes, hashes.count()))
     keyed = keyed.withColumn("__maybe", test(F.col("__hash")))
     row = F.struct(*[F.col(f"`{n}`") for n in names])
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.llm.components import connected_components
+from tablescope.llm.exact_dedup import build_filter, filter_test
 from tablescope.llm.frames import stage, text_of
 from tablescope.llm.shingles import mix, shingle_sets
 from tablescope.sources.tables import read_table
@@ -164,31 +165,27 @@ def compare(docs: DataFrame, pairs: DataFrame, classes, words: int, percent: int
     """``pairs`` (a, b) with the shared share of their sets: the exact similarity, or 0
     when one of the further orders already rules out the least one. ``linked`` is exact."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets, firsts = [], []
-            for s in shingle_sets(batch.column(1), words):
-                sets.append(s.tobytes())
-                firsts.append([np.sort(prefix(s, classes.value, o, percent)).astype(np.uint32).tobytes() for o in ORDERS[1:]])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary()), pa.array(firsts, pa.list_(pa.binary()))], names=["doc_id", "set", "firsts"])
-
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shared, linked = [], []
-            for s1, s2, f1, f2 in zip(*(batch.column(i) for i in (2, 3, 4, 5))):
-                x, y = np.frombuffer(s1.as_py(), np.uint64), np.frombuffer(s2.as_py(), np.uint64)
-                passes = all(len(np.intersect1d(np.frombuffer(p, np.uint32), np.frombuffer(q, np.uint32))) for p, q in zip(f1.as_py(), f2.as_py()))
-                both = len(np.intersect1d(x, y, assume_unique=True)) if passes else 0
-                union = len(x) + len(y) - both
-                shared.append(both / union)
-                linked.append(100 * both >= percent * union)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.float64()), pa.array(linked, pa.bool_())], names=["a", "b", "similarity", "linked"])
+        for whole in batches:
+            for first in range(0, whole.num_rows, 500):
+                batch = whole.slice(first, 500)
+                shared, linked = [], []
+                for x, y in zip(*(shingle_sets(batch.column(i), words) for i in (2, 3))):
+                    passes = all(len(np.intersect1d(prefix(x, classes.value, o, percent), prefix(y, classes.value, o, percent))) for o in ORDERS[1:])
+                    both = len(np.intersect1d(x, y, assume_unique=True)) if passes else 0
+                    union = len(x) + len(y) - both
+                    shared.append(both / union)
+                    linked.append(100 * both >= percent * union)
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.float64()), pa.array(linked, pa.bool_())], names=["a", "b", "similarity", "linked"])
 
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stage(docs.select("doc_id", text_of().alias("text")).join(ids, "doc_id", "left_semi").mapInArrow(run, "doc_id long, set binary, firsts array<binary>"), "jaccard-compared")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("s1"), F.col("firsts").alias("f1"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("s2"), F.col("firsts").alias("f2"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "s1", "s2", "f1", "f2")
+    ids = stage(ids, "jaccard-asked")
+    # a filter of the ids spares the other texts the shuffle
+    asked = filter_test(docs.sparkSession, build_filter(ids.select(F.xxhash64("doc_id").alias("h")), ids.count(), repeated=False))
+    texts = docs.select("doc_id", text_of().alias("text")).where(asked(F.xxhash64("doc_id"))).join(ids, "doc_id", "left_semi")
+    texts = stage(texts, "jaccard-texts")
+    left, right = (texts.select(F.col("doc_id").alias(i), F.col("text").alias(t)) for i, t in (("a", "t1"), ("b", "t2")))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "t1", "t2")
     return stage(both.mapInArrow(judge, "a long, b long, similarity double, linked boolean"), "jaccard-judged")
 
 

@@ -50,13 +50,14 @@ def _powers(base: int, n: int) -> np.ndarray:
 _UP, _DOWN = _powers(_BASE, 2 * CHUNK_BYTES), _powers(_INVERSE, 2 * CHUNK_BYTES)
 
 
-def stretches(data: np.ndarray, length: int = LENGTH, seed: int = SEED) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def stretches(data: np.ndarray, length: int = LENGTH, seed: int = SEED) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring strings of ``length`` bytes with the same smallest seed: the
-    first string's start, the number of strings, the seed's hash, the bytes' hash."""
+    first string's start, the number of strings, the seed's hash, the bytes' hash, and
+    the seed's place after the start."""
     n = len(data) - length + 1
     if n < 1:
         e = np.zeros(0, np.int64)
-        return e, e, e.astype(np.uint64), e.astype(np.uint64)
+        return e, e, e.astype(np.uint64), e.astype(np.uint64), e
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUE[data] * _UP[: len(data)], out=sums[1:])
     h = mix((sums[seed:] - sums[:-seed]) * _DOWN[: len(data) - seed + 1])
@@ -72,7 +73,8 @@ def stretches(data: np.ndarray, length: int = LENGTH, seed: int = SEED) -> tuple
     start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     count = np.diff(np.append(start, n))
     content = mix((sums[start + count + length - 1] - sums[start]) * _DOWN[start] + count.astype(np.uint64))
-    return start, count, h[(least[start] & low).astype(np.int64)], content
+    at = (least[start] & low).astype(np.int64)
+    return start, count, h[at], content, at - start
 
 
 def document_stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterator[tuple[int, tuple]]:
@@ -107,16 +109,16 @@ def merge_spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np
     return doc[at], start[at], reach[np.append(at[1:], len(doc)) - 1]
 
 
-SPAN_NAMES = ["seed", "doc_id", "start", "end"]
-SPANS = "seed long, doc_id long, start long, end long"
+SPAN_NAMES = ["seed", "at", "doc_id", "start", "end"]
+SPANS = "seed long, at long, doc_id long, start long, end long"
 
 
-def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray, seed: np.ndarray | None = None) -> pa.RecordBatch:
-    first = pa.nulls(len(doc), pa.int64()) if seed is None else pa.array(seed.view(np.int64))
-    return pa.RecordBatch.from_arrays([first, *(pa.array(x.astype(np.int64)) for x in (doc, start, end))], names=SPAN_NAMES)
+def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray, seed: np.ndarray | None = None, at: np.ndarray | None = None) -> pa.RecordBatch:
+    first = [pa.nulls(len(doc), pa.int64())] * 2 if seed is None else [pa.array(seed.view(np.int64)), pa.array(at)]
+    return pa.RecordBatch.from_arrays([*first, *(pa.array(x.astype(np.int64)) for x in (doc, start, end))], names=SPAN_NAMES)
 
 
-FIELDS = (("seeds", np.uint64), ("contents", np.uint64), ("docs", np.int64), ("starts", np.int32), ("counts", np.uint8))
+FIELDS = (("seeds", np.uint64), ("contents", np.uint64), ("docs", np.int64), ("starts", np.int32), ("counts", np.uint8), ("places", np.uint8))
 
 
 def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -129,11 +131,11 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
         def flush() -> Iterator[pa.RecordBatch]:
             doc = np.repeat(np.array([d for d, _ in held], np.int64), [len(x[0]) for _, x in held])
-            start, count, seed, content = (np.concatenate(x) for x in zip(*(x for _, x in held)))
+            start, count, seed, content, place = (np.concatenate(x) for x in zip(*(x for _, x in held)))
             order, again = earliest(seed, content, doc, start)
-            doc, start, count, seed, content = (x[order] for x in (doc, start, count, seed, content))
+            doc, start, count, seed, content, place = (x[order] for x in (doc, start, count, seed, content, place))
             gone = merge_spans(doc[again], start[again], (start + count + length - 1)[again])
-            kept = [x[~again] for x in (seed, content, doc, start, count)]
+            kept = [x[~again] for x in (seed, content, doc, start, count, place)]
             bucket = (kept[0] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             found, first = np.unique(bucket[order], return_index=True)
@@ -144,7 +146,7 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(found), *packed, *removed], names=names)
             if len(gone[0]):
                 where = pa.array([int(gone[0][0]) % buckets], pa.int64())
-                yield pa.RecordBatch.from_arrays([where, *[pa.nulls(1, pa.binary())] * 5, *(pa.array([x.astype(np.int64).tobytes()], pa.binary()) for x in gone)], names=names)
+                yield pa.RecordBatch.from_arrays([where, *[pa.nulls(1, pa.binary())] * len(FIELDS), *(pa.array([x.astype(np.int64).tobytes()], pa.binary()) for x in gone)], names=names)
 
         for batch in batches:
             ids = batch.column(0).to_pylist()
@@ -163,31 +165,56 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 if batch.column(1)[row].is_valid:
-                    for part, i, (_, t) in zip(parts, range(1, 6), FIELDS):
+                    for part, i, (_, t) in zip(parts, range(1, 7), FIELDS):
                         part.append(np.frombuffer(batch.column(i)[row].as_py(), t))
                 else:
-                    yield _spans(*(np.frombuffer(batch.column(i)[row].as_py(), np.int64) for i in (6, 7, 8)))
+                    yield _spans(*(np.frombuffer(batch.column(i)[row].as_py(), np.int64) for i in (7, 8, 9)))
         if not parts[0]:
             return
-        seed, content, doc, start, count = (np.concatenate(p) for p in parts)
+        seed, content, doc, start, count, place = (np.concatenate(p) for p in parts)
         _, at, seen = np.unique(seed, return_inverse=True, return_counts=True)
         often = seen[at] > 1
-        seed, content, doc, start, count = (x[often] for x in (seed, content, doc, start.astype(np.int64), count.astype(np.int64)))
+        seed, content, doc, start, count, place = (x[often] for x in (seed, content, doc, start.astype(np.int64), count.astype(np.int64), place.astype(np.int64)))
         if not len(seed):
             return
         order, again = earliest(seed, content, doc, start)
-        seed, doc, start, end = seed[order], doc[order], start[order], (start + count + length - 1)[order]
+        seed, doc, start, end, place = seed[order], doc[order], start[order], (start + count + length - 1)[order], place[order]
         yield _spans(*merge_spans(doc[again], start[again], end[again]))
-        seed, doc, start, end = (x[~again] for x in (seed, doc, start, end))
+        seed, doc, start, end, place = (x[~again] for x in (seed, doc, start, end, place))
         _, at, seen = np.unique(seed, return_inverse=True, return_counts=True)
         different = seen[at] > 1
-        yield _spans(doc[different], start[different], end[different], seed[different])
+        yield _spans(*(x[different] for x in (doc, start, end, seed, place)))
 
     fields = ", ".join(f"{n} binary" for n in [*(n for n, _ in FIELDS), "gone_docs", "gone_starts", "gone_ends"])
     packed = docs.where("doc_id is not null").select("doc_id", text_of()).mapInArrow(run, f"bucket long, {fields}")
     return packed.repartition(buckets, "bucket").mapInArrow(meet, SPANS)
 
 
+def may_repeat(texts: list[bytes], seed: np.ndarray, place: np.ndarray, length: int, steps: int = 4) -> np.ndarray:
+    """Where a stretch can share ``length`` bytes with another one of its seed. They would
+    hold the seed, so also one of ``steps`` slightly shorter strings at a fixed distance
+    before it; most stretches that only share a short line do not."""
+    step = (length - SEED) // steps
+    size = length - step
+    sizes = np.array([len(t) for t in texts])
+    begins = np.cumsum(sizes) - sizes
+    keys, inside = np.zeros((len(texts), steps), np.uint64), np.zeros((len(texts), steps), bool)
+    before = step * np.arange(steps)
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(begins // CHUNK_BYTES)) + 1):
+        data = np.frombuffer(b"".join(texts[part[0] : part[-1] + 1]), np.uint8)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_VALUE[data] * _UP[: len(data)], out=sums[1:])
+        first = place[part][:, None] - before
+        inside[part] = (first >= 0) & (first + size <= sizes[part][:, None])
+        at = np.where(inside[part], first + (begins[part] - begins[part[0]])[:, None], 0)
+        hashes = (sums[np.minimum(at + size, len(data))] - sums[at]) * _DOWN[at]
+        keys[part] = mix(hashes + np.arange(1, steps + 1, dtype=np.uint64)) ^ seed[part][:, None]
+    _, of, seen = np.unique(keys[inside], return_inverse=True, return_counts=True)
+    shared = np.zeros(inside.shape, bool)
+    shared[inside] = seen[of] > 1
+    return shared.any(axis=1)
+
+
 def repeats_in_shard(texts: list[bytes], doc: np.ndarray, start: np.ndarray, length: int, memory: int = MEMORY) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Spans of a shard's stretches that also start earlier in one of the others."""
     sizes = np.array([len(t) for t in texts])
@@ -213,16 +240,18 @@ def repeats_in_shard(texts: list[bytes], doc: np.ndarray, start: np.ndarray, len
         later = (d != d[head]) | (p != p[head])
         out.append(merge_spans(d[later], p[later], p[later] + length))
 
+    size = 0
     for positions, shared in sorted_suffixes(text, length, memory):
         # a group may go on in the next run; hold everything from its beginning
         pending.append((positions, shared))
-        cut = np.flatnonzero(shared < length)
-        if len(cut) and sum(len(p) for p, _ in pending) > 1 << 16:
+        size += len(positions)
+        cut = np.flatnonzero(shared < length) if size > 1 << 18 else ()
+        if len(cut):
             last = cut[-1]
             rest = positions[last:], shared[last:]
             pending[-1] = positions[:last], shared[:last]
             settle(np.concatenate([p for p, _ in pending]), np.concatenate([s for _, s in pending]))
-            pending = [rest]
+            pending, size = [rest], len(rest[0])
     settle(np.concatenate([p for p, _ in pending]), np.concatenate([s for _, s in pending]))
     return merge_spans(*(np.concatenate(x) for x in zip(*out))) if out else (doc[:0], start[:0], start[:0])
 
@@ -233,7 +262,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     buckets = max(size // BUCKET_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
     found = stage(compare_stretches(docs, length, buckets), "repeats-found")
 
-    asked = found.where("seed is not null").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "start", "end")).alias("asked"))
+    asked = found.where("seed is not null").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "at", "start", "end")).alias("asked"))
     texts = docs.select("doc_id", text_of().alias("text"))
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,19 +270,21 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             rows: list[tuple] = []
             for doc, text, asked in zip(*(batch.column(i) for i in range(3))):
                 doc, text = doc.as_py(), text.as_py().encode()
-                rows += [(a["seed"], doc, a["start"], text[a["start"] : a["end"]]) for a in asked.as_py()]
+                rows += [(a["seed"], a["at"], doc, a["start"], text[a["start"] : a["end"]]) for a in asked.as_py()]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["seed", "doc_id", "start", "bytes"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["seed", "at", "doc_id", "start", "bytes"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
         if not parts:
             return
         held = pa.Table.from_batches(parts)
-        spans = repeats_in_shard(held.column(3).to_pylist(), held.column(1).to_numpy(), held.column(2).to_numpy(), length)
-        yield _spans(*spans)
+        texts, (seed, at, doc, start) = held.column(4).to_pylist(), (held.column(i).to_numpy() for i in range(4))
+        found = np.flatnonzero(may_repeat(texts, seed.view(np.uint64), at, length))
+        if len(found):
+            yield _spans(*repeats_in_shard([texts[i] for i in found], doc[found], start[found], length))
 
-    shards = texts.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(slices, "seed long, doc_id long, start long, bytes binary")
+    shards = texts.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(slices, "seed long, at long, doc_id long, start long, bytes binary")
     sorted_ = shards.repartition(buckets, "seed").mapInArrow(sort, SPANS)
     return found.where("seed is null").unionByName(sorted_).select("doc_id", "start", "end")
 

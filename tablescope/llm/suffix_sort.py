@@ -26,6 +26,7 @@ from tablescope.llm.shingles import mix
 
 MEMORY = 64 << 20  # bytes that the queues of one sort keep in memory
 IN_MEMORY_NAMES = 1 << 23
+TOGETHER = 1 << 20  # entries of a queue that are handled as one run
 
 
 class Queue:
@@ -40,12 +41,16 @@ class Queue:
 
     def take(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Everything put so far and, while it is read, put later."""
-        at = 0
-        while at < len(self.parts):
-            yield self.store.get(self.parts[at])
-            self.parts[at] = None
-            at += 1
-        self.parts = []
+        while self.parts:
+            ready, self.parts = self.parts, []
+            while ready:
+                size, n = 0, 0
+                while n < len(ready) and (n == 0 or size < TOGETHER):
+                    size += len(ready[n][0]) if isinstance(ready[n][0], np.ndarray) else ready[n][1]
+                    n += 1
+                found = [self.store.get(part) for part in ready[:n]]
+                del ready[:n]
+                yield found[0] if n == 1 else tuple(np.concatenate(x) for x in zip(*found))
 
 
 class Store:
