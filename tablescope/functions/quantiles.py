@@ -40,6 +40,7 @@ def exact_quantiles(
     names: Sequence[str] | None = None,
     accuracy: int = DEFAULT_ACCURACY,
     extra_aggs: Sequence = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``.
 
@@ -48,6 +49,8 @@ def exact_quantiles(
     <name per prob>`` with one row per group; a group without values has n = 0
     and null quantiles. ``extra_aggs`` are aggregate columns computed in the
     first pass over the same rows, so simple statistics cost no extra scan.
+    ``few_groups`` says that the schema bounds the number of groups, as for one group a
+    column; their brackets are then broadcast and the rows themselves are not shuffled.
     """
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
@@ -91,11 +94,12 @@ def exact_quantiles(
         ).alias("__q_b"),
     ).select(*keys, "__q_n", "__q_b.*")
 
+    found = brackets.where(F.col("__q_n") > 0)
     # Pass 2: count below / inside (per distinct value) / above each bracket.
     tag = F.when(v < F.col("__q_lo"), 0).when(v > F.col("__q_hi"), 2).otherwise(1)
     counted = (
         df.where(v.isNotNull())
-        .join(brackets.where(F.col("__q_n") > 0), keys)
+        .join(F.broadcast(found) if few_groups else found, keys)
         .select(*keys, "__q_n", "__q_p", "__q_pos", tag.alias("__q_tag"), F.when(tag == 1, v).alias("__q_v"))
         .where(F.col("__q_tag") < 2)
         .groupBy(*keys, "__q_n", "__q_p", "__q_pos", "__q_tag", "__q_v")

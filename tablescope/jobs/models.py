@@ -88,7 +88,7 @@ def sessions_rule_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bookings_lead_time_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk bands of a lead-time based cancellation probability."""
-    df = read_table(spark, tables_dir, "bookings")
+    df = read_table(spark, tables_dir, "bookings").where(F.col("lead_time").isNotNull())
     p = F.least(F.lit(1.0), F.col("lead_time") / 365.0)
     return C.risk_distribution(df, p)
 

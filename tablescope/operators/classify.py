@@ -17,12 +17,12 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -36,6 +36,8 @@ from tablescope.functions.numbers import round_half_up
 from tablescope.functions.quantiles import exact_quantiles
 from tablescope.operators.profile import value_summary
 
+log = logging.getLogger(__name__)
+
 MODEL_ORDER = ("Logistic Regression", "Random Forest Classifier", "Gradient Boosting Classifier")
 MIN_ROWS = 50
 MIN_CLASSES, MAX_CLASSES = 2, 10
@@ -98,8 +100,8 @@ def target_text(df: DataFrame, target: str) -> Column:
 
 
 def class_labels(df: DataFrame, target: str) -> list[str]:
-    """Distinct target values as text in ascending binary order (bounded by the class guard)."""
-    return [r[0] for r in df.select(target_text(df, target).alias("t")).where("t IS NOT NULL").distinct().orderBy("t").limit(MAX_CLASSES + 1).collect()]
+    """All distinct target values as text in ascending binary order."""
+    return [r[0] for r in df.select(target_text(df, target).alias("t")).where("t IS NOT NULL").distinct().orderBy("t").collect()]
 
 
 def encode_label(df: DataFrame, target: str, labels: Sequence[str] | None = None) -> DataFrame:
@@ -115,7 +117,7 @@ def feature_medians(df: DataFrame, features: Sequence[str]) -> dict[str, float |
         return {}
     cells = [F.struct(F.lit(i).alias("i"), numeric_value(c, dtype_of(df, c)).alias("v")) for i, c in enumerate(features)]
     long = df.select(F.inline(F.array(*cells)))
-    rows = exact_quantiles(long, ["i"], "v", [0.5], ["median"]).collect()
+    rows = exact_quantiles(long, ["i"], "v", [0.5], ["median"], few_groups=True).collect()
     return {features[r["i"]]: r["median"] for r in rows}
 
 
@@ -319,15 +321,15 @@ def model_metrics(t: Trained) -> DataFrame:
 
 
 def train_models(p: Prepared, names: Sequence[str] = MODEL_ORDER) -> list[Trained]:
-    """Train the named models; a model that fails is left out."""
+    """Train the named models; a model that fails is logged and left out."""
     out = []
     for name in names:
         try:
             t = TRAINERS[name](p)
             t.metrics = model_metrics(t).collect()[0].asDict()
             out.append(t)
-        except Exception:  # a failed model is reported by its absence from the leaderboard
-            continue
+        except Exception:
+            log.exception("%s could not be trained", name)
     return out
 
 

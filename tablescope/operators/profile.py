@@ -21,6 +21,7 @@ from tablescope.functions.columns import (
     as_text,
     col,
     is_floating,
+    is_integral,
     is_numeric,
     is_numeric_storage,
     is_string,
@@ -98,6 +99,12 @@ def top_values(df: DataFrame, names: Sequence[str] | None = None, k: int = 8) ->
     )
 
 
+def numeric_source(name: str, dtype) -> Column:
+    """A numeric column in its own type, NaN as null; integers as decimals, whose
+    differences can't overflow."""
+    return col(name).cast("decimal(20,0)") if is_integral(dtype) else numeric_value(name, dtype)
+
+
 def numeric_summary(df: DataFrame, names: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
     """Per numeric column: n_rows, n_missing, mean, median, min, max, stddev (sample), unrounded.
 
@@ -105,7 +112,17 @@ def numeric_summary(df: DataFrame, names: Sequence[str] | None = None, exact: bo
     ``exact=False`` uses one ``percentile_approx`` pass with rank error n/accuracy.
     """
     names = [f.name for f in df.schema.fields if is_numeric(f.dataType)] if names is None else list(names)
-    cells = [F.struct(F.lit(i).alias("ordinal"), numeric_value(n, dt).alias("v")) for i, n, dt in _ordinals(df, names)]
+    # the deviation is taken from each column's distance to one of its own values, in the
+    # column's type, so large integers keep their last digits
+    anchors = df.limit(1000).agg(*[F.first(numeric_source(n, dt), ignorenulls=True).alias(str(i)) for i, n, dt in _ordinals(df, names)]).first() if names else {}
+    cells = [
+        F.struct(
+            F.lit(i).alias("ordinal"),
+            numeric_value(n, dt).alias("v"),
+            (numeric_source(n, dt) - F.lit(anchors[str(i)] or 0)).cast("double").alias("d"),
+        )
+        for i, n, dt in _ordinals(df, names)
+    ]
     long = df.select(F.inline(F.array(*cells)))
     v = F.col("v")
     aggs = [
@@ -113,10 +130,10 @@ def numeric_summary(df: DataFrame, names: Sequence[str] | None = None, exact: bo
         F.avg(v).alias("mean"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-        F.stddev_samp(v).alias("stddev"),
+        F.stddev_samp("d").alias("stddev"),
     ]
     if exact:
-        stats = exact_quantiles(long, ["ordinal"], "v", [0.5], ["median"], extra_aggs=aggs)
+        stats = exact_quantiles(long, ["ordinal"], "v", [0.5], ["median"], extra_aggs=aggs, few_groups=True)
     else:
         stats = long.groupBy("ordinal").agg(F.count(v).alias("n"), *aggs, F.percentile_approx(v, 0.5, accuracy).alias("median"))
     cols = _columns_frame(df, names)

@@ -1,32 +1,28 @@
 """Automatic charts: one resolved request, or a varied dashboard chosen from column roles.
 
-Dashboard slots, in order (``num`` and ``cat`` are the non-ID columns that are
-numerical or categorical at the choosing limit, in column order):
-
-1. count bar of the first categorical column with at most 15 values;
-2. pie of the first categorical column with 2 to 5 values, other than slot 1's if possible;
-3. mean line of num[0] over the first datetime-like column;
-4. histogram of num[0];
-5. mean bar of num[1] (else num[0]) by cat[0];
-6. correlation heatmap of the numeric columns, when there are two;
-7. scatter of num[0] against num[2] (else num[1]);
-8. mean bar of num[0] by cat[1] (else cat[0]).
-
-Repeated (type, x, y) are dropped; scatter, heatmap, pie, line and histogram may
-appear once each; the first six remain. Without any, the dashboard is one bar of
-the table's row and column counts.
+The dashboard scores every chart that the columns allow. A chart is worth more the
+better its columns' value counts suit its type; each chart already chosen lowers the
+worth of others with its type or its columns, so the choice spreads over both. Up to
+six charts with the highest worth at their turn are shown. A table that allows none
+gets its row and column counts.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.functions.names import is_id_like
 from tablescope.plans.chart_data import Spec, chart_rows
 from tablescope.plans.resolve import resolve_requests
 from tablescope.plans.roles import CHOOSE_LIMIT, column_facts
 
-ONCE = ("scatter", "heatmap", "pie", "line", "histogram")
+MAX_CHARTS = 6
+MAX_GROUPS = 40
+SAME_TYPE = 0.35  # what a chart keeps of its worth for each one of its type already shown
+SAME_COLUMN = 0.7  # and for each use of one of its columns
 
 
 def auto_chart(df: DataFrame, dataset: str, x: str, y: str | None, chart_type: str = "auto", aggregation: str | None = "count", key: str | None = None) -> DataFrame:
@@ -50,51 +46,48 @@ def auto_chart(df: DataFrame, dataset: str, x: str, y: str | None, chart_type: s
     )
 
 
+def _fit(n: int, best: int) -> float:
+    """1 when a column has the number of values that suits a chart, less with every doubling away from it."""
+    return 1 / (1 + abs(math.log2(max(n, 1) / best)))
+
+
+def possible_charts(facts: list) -> list[tuple[float, tuple[str, str, str | None, str, str]]]:
+    """Every chart the columns allow, as (worth, (type, x, y, aggregation, title))."""
+    usable = [r for r in sorted(facts, key=lambda r: r["ordinal"]) if not is_id_like(r["column_name"]) and r["n_distinct"] > 1]
+    times = [r["column_name"] for r in usable if r["datetime_like"]]
+    groups = {r["column_name"]: r["n_distinct"] for r in usable if not r["datetime_like"] and r["n_distinct"] <= (CHOOSE_LIMIT if r["numeric"] else MAX_GROUPS)}
+    measures = {r["column_name"]: r["n_distinct"] for r in usable if r["numeric"] and r["column_name"] not in groups}
+    charts: list = []
+    for g, n in groups.items():
+        charts.append((0.8 * _fit(n, 10), ("bar", g, None, "count", f"Rows per {g}")))
+        charts.append((0.8 * _fit(n, 4), ("pie", g, None, "count", f"Share of {g}")))
+        charts += [(0.9 * _fit(n, 8), ("bar", g, m, "mean", f"Mean {m} by {g}")) for m in measures]
+    for m, n in measures.items():
+        charts.append((0.9 * min(1.0, n / 30), ("histogram", m, None, "count", f"Distribution of {m}")))
+        charts += [(1.0, ("line", t, m, "mean", f"Mean {m} over {t}")) for t in times]
+        charts += [(0.6 * min(1.0, n / 50, k / 50), ("scatter", m, o, "count", f"{o} against {m}")) for o, k in measures.items() if o > m]
+    if len(measures) > 1:
+        charts.append((0.25 * min(len(measures), 4), ("heatmap", next(iter(measures)), None, "count", "Correlation of numeric columns")))
+    return charts
+
+
 def choose_dashboard(facts: list) -> list[tuple[str, str, str | None, str, str]]:
-    """(chart_type, x, y, aggregation, title) for up to six charts from column facts rows."""
-    cols = sorted(facts, key=lambda r: r["ordinal"])
-
-    def is_id(name: str) -> bool:
-        from tablescope.functions.names import is_id_like
-
-        return is_id_like(name)
-
-    cat = [r for r in cols if not is_id(r["column_name"]) and ((not r["numeric"]) or r["n_distinct"] <= CHOOSE_LIMIT) and not r["temporal"]]
-    num = [r["column_name"] for r in cols if not is_id(r["column_name"]) and r["numeric"] and r["n_distinct"] > CHOOSE_LIMIT]
-    dt = [r["column_name"] for r in cols if r["datetime_like"]]
-    cat_names = [r["column_name"] for r in cat]
-    out = []
-    bar_col = next((r["column_name"] for r in cat if r["n_distinct"] <= 15), None)
-    if bar_col:
-        out.append(("bar", bar_col, None, "count", f"Breakdown of {bar_col}"))
-    pies = [r["column_name"] for r in cat if 2 <= r["n_distinct"] <= 5]
-    pie = next((c for c in pies if c != bar_col), pies[0] if pies else None)
-    if pie:
-        out.append(("pie", pie, None, "count", f"Share of {pie}"))
-    if dt and num:
-        out.append(("line", dt[0], num[0], "mean", f"Average {num[0]} over {dt[0]}"))
-    if num:
-        out.append(("histogram", num[0], None, "count", f"Distribution of {num[0]}"))
-    if cat_names and num:
-        m = num[1] if len(num) > 1 else num[0]
-        out.append(("bar", cat_names[0], m, "mean", f"Average {m} by {cat_names[0]}"))
-    if len(num) >= 2:
-        out.append(("heatmap", num[0], None, "count", "Correlation heatmap"))
-    if len(num) >= 2:
-        other = num[2] if len(num) > 2 else num[1]
-        out.append(("scatter", num[0], other, "count", f"{other} vs {num[0]}"))
-    if cat_names and num:
-        c = cat_names[1] if len(cat_names) > 1 else cat_names[0]
-        out.append(("bar", c, num[0], "mean", f"Average {num[0]} by {c}"))
-    seen, used, final = set(), set(), []
-    for chart in out:
-        key = chart[:3]
-        if key in seen or (chart[0] in ONCE and chart[0] in used) or chart[0] == "box":
-            continue
-        seen.add(key)
-        used.add(chart[0])
-        final.append(chart)
-    return final[:6]
+    """(chart_type, x, y, aggregation, title) of the most worthwhile charts that differ
+    in type and columns; ties go to the earlier column."""
+    left, chosen = possible_charts(facts), []
+    while left and len(chosen) < MAX_CHARTS:
+
+        def worth(candidate) -> float:
+            value, (kind, x, y, *_) = candidate
+            for other, a, b, *_ in chosen:
+                value *= SAME_TYPE if other == kind else 1
+                value *= SAME_COLUMN ** len({x, y} & {a, b} - {None})
+            return value
+
+        best = max(left, key=worth)
+        left.remove(best)
+        chosen.append(best[1])
+    return chosen
 
 
 def auto_dashboard(df: DataFrame, dataset: str, key: str | None = None, work_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ Workbooks arrive as ``(path, content)`` rows, the shape ``binaryFile`` reading
 gives. Each file is decoded on an executor inside ``mapInPandas`` with the
 standard library (an ``.xlsx`` is a zip of XML parts) and comes out in long
 form, one row per data row and header field, because every workbook has its
-own columns. A workbook cannot be split, so one file is one unit of work.
+own columns. A workbook cannot be split, so one file is one unit of work. A file that
+can't be opened as a workbook gives a single row with row_no 0 and no column.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -91,7 +93,11 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows = first_sheet_rows(bytes(content))
+            try:
+                rows = first_sheet_rows(bytes(content))
+            except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, EOFError, zlib.error):
+                out.append((path, 0, 0, None, None))
+                continue
             if not rows:
                 continue
             names = header_names(rows[0])

@@ -12,13 +12,13 @@ from tablescope.functions.numbers import round_half_up
 from tablescope.operators.quality import score_columns
 from tablescope.streaming.batches import batch_sink, read_partials, read_stream, start
 
-DAILY_PARTIAL_SCHEMA = "day date, device_type string, sessions bigint, conversions bigint, revenue decimal(38,6)"
+SESSION_PARTIAL_SCHEMA = "session_id bigint, ingested_at timestamp, event_time timestamp, device_type string, converted int, price double, quantity int"
 
 
-def first_deliveries(stream: DataFrame, key: str = "session_id", arrival: str = "ingested_at", horizon: str = "30 days") -> DataFrame:
-    """Drop redelivered records: a key is kept once, when first seen. State per key is
-    kept until the arrival watermark passes its first arrival plus ``horizon``."""
-    return stream.withWatermark(arrival, horizon).dropDuplicatesWithinWatermark([key])
+def first_deliveries(sessions: DataFrame, key: str = "session_id", arrival: str = "ingested_at") -> DataFrame:
+    """Each session as it arrived first, in whatever order and batches it was read."""
+    rest = F.struct(*[c for c in sessions.columns if c != key])
+    return sessions.groupBy(key).agg(F.min_by(rest, F.struct(arrival, F.xxhash64(rest))).alias("first")).select(key, "first.*")
 
 
 def daily_device_partials(sessions: DataFrame) -> DataFrame:
@@ -35,19 +35,18 @@ def daily_device_partials(sessions: DataFrame) -> DataFrame:
 
 
 def start_daily_device_stream(
-    spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str, horizon: str = "30 days", available_now: bool = True
+    spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Daily sessions, conversions and converted revenue per device from the session stream,
-    each session counted once however often it is redelivered, late rows included."""
-    stream = first_deliveries(read_stream(spark, source_dir, schema), horizon=horizon)
-    sink = batch_sink(table_dir, lambda batch, _id: daily_device_partials(batch))
-    return start(stream, sink, checkpoint_dir, "sessions_daily_device", available_now)
+    """Keeps the columns that the daily rollup needs, one row per session and batch. No
+    watermark: a session is counted once however late or often it is delivered."""
+    columns = [c.split()[0] for c in SESSION_PARTIAL_SCHEMA.split(", ")]
+    sink = batch_sink(table_dir, lambda batch, _id: first_deliveries(batch.select(*columns)))
+    return start(read_stream(spark, source_dir, schema), sink, checkpoint_dir, "sessions_daily_device", available_now)
 
 
 def daily_device_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current daily rollup: partials summed per (day, device_type); null device kept."""
-    p = read_partials(spark, table_dir, DAILY_PARTIAL_SCHEMA)
-    g = p.groupBy("day", "device_type").agg(F.sum("sessions").alias("sessions"), F.sum("conversions").alias("conversions"), F.sum("revenue").alias("revenue"))
+    """The current daily rollup over the first deliveries of all batches; null device kept."""
+    g = daily_device_partials(first_deliveries(read_partials(spark, table_dir, SESSION_PARTIAL_SCHEMA).drop("batch_id")))
     return g.select(
         "day", "device_type", F.col("sessions").cast("bigint"), F.col("conversions").cast("bigint"),
         F.coalesce(F.round(F.col("revenue"), 2).cast("double"), F.lit(0.0)).alias("revenue"),
@@ -55,7 +54,12 @@ def daily_device_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 ROW_PARTIAL_SCHEMA = "n_rows bigint, missing_cells bigint"
-DISTINCT_PARTIAL_SCHEMA = "n_distinct bigint"
+DISTINCT_PARTIAL_SCHEMA = "row_key string"
+
+
+def row_keys(batch: DataFrame) -> DataFrame:
+    """A digest of every distinct row over all its columns."""
+    return batch.select(F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256).alias("row_key")).distinct()
 
 
 def row_partials(batch: DataFrame) -> DataFrame:
@@ -64,17 +68,16 @@ def row_partials(batch: DataFrame) -> DataFrame:
 
 
 def start_quality_streams(
-    spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str, arrival: str = "ingested_at", horizon: str = "1 day", available_now: bool = True
+    spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> list[StreamingQuery]:
     """Two queries over the same stream: row and missing-cell counts of every row, and the
-    count of distinct rows (exact copies dropped within the arrival horizon, so a copy
-    arriving in a later batch than its original is still a duplicate)."""
+    digests of distinct rows, which are counted on reading, so a copy is a duplicate
+    whichever batch brings it and however late."""
     raw = read_stream(spark, source_dir, schema)
     rows = start(raw, batch_sink(f"{table_dir}/rows", lambda b, _i: row_partials(b)), f"{checkpoint_dir}/rows", "quality_rows", available_now)
-    distinct = read_stream(spark, source_dir, schema).withWatermark(arrival, horizon).dropDuplicatesWithinWatermark()
     dist = start(
-        distinct,
-        batch_sink(f"{table_dir}/distinct", lambda b, _i: b.agg(F.count(F.lit(1)).alias("n_distinct"))),
+        read_stream(spark, source_dir, schema),
+        batch_sink(f"{table_dir}/distinct", lambda b, _i: row_keys(b)),
         f"{checkpoint_dir}/distinct",
         "quality_distinct",
         available_now,
@@ -87,7 +90,7 @@ def quality_table(spark: SparkSession, table_dir: str, n_columns: int) -> DataFr
     r = read_partials(spark, f"{table_dir}/rows", ROW_PARTIAL_SCHEMA).agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"), F.coalesce(F.sum("missing_cells"), F.lit(0)).cast("bigint").alias("missing_cells")
     )
-    d = read_partials(spark, f"{table_dir}/distinct", DISTINCT_PARTIAL_SCHEMA).agg(F.coalesce(F.sum("n_distinct"), F.lit(0)).alias("n_distinct"))
+    d = read_partials(spark, f"{table_dir}/distinct", DISTINCT_PARTIAL_SCHEMA).select("row_key").distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
     j = r.crossJoin(d)  # two one-row results
     dups = (F.col("n_rows") - F.col("n_distinct")).cast("bigint")
     out = j.select("n_rows", "missing_cells", dups.alias("duplicate_rows"))
