@@ -38,6 +38,8 @@ COUNTERS = 1 << 21
 ORDERS = tuple(np.uint64(x) for x in (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xA0761D6478BD642F))
 BUCKET = 400_000  # postings that one task sorts together
 FLUSH = 1 << 20
+CELLS = 256  # of the histogram that bounds what two sets can share
+LONGEST = 20_000  # larger sets could overflow a cell and are compared without it
 
 
 def _set_key(s: np.ndarray) -> bytes:
@@ -45,27 +47,47 @@ def _set_key(s: np.ndarray) -> bytes:
     return np.array([len(s) and mix(s).sum(), len(s) and mix(s ^ ORDERS[0]).sum()], np.uint64).tobytes()
 
 
+def histogram(shingles: np.ndarray) -> bytes:
+    """How many of a set's elements fall into each cell of their hash."""
+    return np.minimum(np.bincount((shingles & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
+
+
+def could_link(percent: int):
+    """A column function over two histograms and sizes: whether the sets can be similar,
+    as they share no more in a cell than the smaller count there."""
+
+    @F.arrow_udf("boolean")
+    def possible(h1: pa.Array, h2: pa.Array, n1: pa.Array, n2: pa.Array) -> pa.Array:
+        x, y = (np.frombuffer(b"".join(h.to_pylist()), np.uint8).reshape(-1, CELLS) for h in (h1, h2))
+        n1, n2 = n1.to_numpy(zero_copy_only=False), n2.to_numpy(zero_copy_only=False)
+        both = np.minimum(x, y).sum(axis=1, dtype=np.int64)
+        return pa.array((100 * both >= percent * (n1 + n2 - both)) | (np.maximum(n1, n2) > LONGEST))
+
+    return possible
+
+
 def shingle_statistics(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
-    """Per document its set's size and key; and the frequency class of each counter:
+    """Per document its set's size, key and histogram; and the frequency class of each counter:
     0 for usual shingles, more for each doubling beyond the mean."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
-        names = ["doc_id", "n", "key", "sketch"]
+        names = ["doc_id", "n", "key", "cells", "sketch"]
         for batch in batches:
-            sizes, keys, pending = [], [], []
+            sizes, keys, cells, pending = [], [], [], []
             for s in shingle_sets(batch.column(1), words):
                 sizes.append(len(s))
                 keys.append(_set_key(s))
+                cells.append(histogram(s))
                 pending.append(s)
                 if len(pending) == 4000:
                     np.add(counts, np.bincount(_counter(np.concatenate(pending)), minlength=COUNTERS), out=counts, casting="unsafe")
                     pending = []
             if pending:
                 np.add(counts, np.bincount(_counter(np.concatenate(pending)), minlength=COUNTERS), out=counts, casting="unsafe")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.nulls(len(sizes), pa.binary())], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(cells, pa.binary()), pa.nulls(len(sizes), pa.binary())], names=names)
         packed = zlib.compress(np.minimum(counts, 255).astype(np.uint8).tobytes(), 1)
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([packed], pa.binary())], names=names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array([packed], pa.binary())], names=names)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.uint32)
@@ -74,13 +96,13 @@ def shingle_statistics(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarr
                 total += np.frombuffer(zlib.decompress(packed.as_py()), np.uint8)
         yield pa.RecordBatch.from_pydict({"sketch": pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())})
 
-    rows = stage(docs.select("doc_id", text_of()).mapInArrow(run, "doc_id long, n long, key binary, sketch binary"), "jaccard-sets")
+    rows = stage(docs.select("doc_id", text_of()).mapInArrow(run, "doc_id long, n long, key binary, cells binary, sketch binary"), "jaccard-sets")
     total = np.zeros(COUNTERS, np.float64)
     # at most 64 sums of one fixed size come to the driver, one after the other
     for r in rows.where("sketch is not null").select("sketch").coalesce(64).mapInArrow(add_up, "sketch binary").toLocalIterator():
         total += np.frombuffer(zlib.decompress(r.sketch), np.uint32)
     classes = np.floor(np.log2(np.maximum(total / max(total.mean(), 8.0), 1.0))).astype(np.uint8)
-    return rows.where("n is not null").select("doc_id", "n", "key"), classes
+    return rows.where("n is not null").select("doc_id", "n", "key", "cells"), classes
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -161,8 +183,8 @@ def posting_lists(docs: DataFrame, classes, words: int, percent: int, buckets: i
     return packed.repartition(buckets, "bucket").mapInArrow(lists, "list long, doc_id long")
 
 
-def compare(docs: DataFrame, pairs: DataFrame, classes, words: int, percent: int) -> DataFrame:
-    """``pairs`` (a, b) with the shared share of their sets: the exact similarity, or 0
+def compare(docs: DataFrame, sizes: DataFrame, pairs: DataFrame, classes, words: int, percent: int) -> DataFrame:
+    """Those ``pairs`` (a, b) that their histograms don't rule out, with the shared share of their sets: the exact similarity, or 0
     when one of the further orders already rules out the least one. ``linked`` is exact."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +200,8 @@ def compare(docs: DataFrame, pairs: DataFrame, classes, words: int, percent: int
                     linked.append(100 * both >= percent * union)
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.float64()), pa.array(linked, pa.bool_())], names=["a", "b", "similarity", "linked"])
 
+    one, other = (sizes.select(F.col("doc_id").alias(i), F.col("cells").alias(f"h_{i}"), F.col("n").alias(f"n_{i}")) for i in ("a", "b"))
+    pairs = stage(pairs.join(one, "a").join(other, "b").where(could_link(percent)("h_a", "h_b", "n_a", "n_b")).select("a", "b"), "jaccard-possible")
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     ids = stage(ids, "jaccard-asked")
     # a filter of the ids spares the other texts the shuffle
@@ -211,7 +235,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
     pairs = stage(spokes.where("rep <> pivot").where(close("n", "pivot_n")).select(F.col("rep").alias("a"), F.col("pivot").alias("b")).distinct(), "jaccard-pairs")
-    judged = compare(docs, pairs, classes, words, percent)
+    judged = compare(docs, sizes, pairs, classes, words, percent)
     links = judged.where("linked").select("a", "b")
     groups = stage(connected_components(links), "jaccard-groups")
 
@@ -230,7 +254,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     met = met.where((F.col("low") - F.col("x_high") <= slack) & (F.col("x_low") - F.col("high") <= slack))
     more = met.select(F.greatest("x_rep", "rep").alias("a"), F.least("x_rep", "rep").alias("b")).distinct()
     more = stage(more.join(judged.select("a", "b"), ["a", "b"], "left_anti"), "jaccard-more")
-    late = compare(docs, more, classes, words, percent).where("linked").select("a", "b")
+    late = compare(docs, sizes, more, classes, words, percent).where("linked").select("a", "b")
     groups = connected_components(links.unionByName(late))
 
     found = of.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
