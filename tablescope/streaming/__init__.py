@@ -6,8 +6,7 @@ Common pattern: the source is a folder of Parquet files read with
 overwrites exactly its own folder, so a batch replayed after a failure or
 restart replaces its earlier attempt instead of being counted twice, and the
 checkpoint makes sure every source file is processed in some committed batch.
-The table's current state is a grouped sum over the partials, so late rows
-simply add to the days they belong to, with no unbounded aggregation state.
-Redelivered records are dropped with ``dropDuplicatesWithinWatermark`` on the
-arrival time, whose state is bounded by the redelivery horizon.
+The table's current state is computed from the partials on reading. They are keyed
+by session or by row where deliveries repeat, so a record counts once however late
+or often it comes, without a watermark that would drop it.
 """
