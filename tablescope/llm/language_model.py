@@ -5,10 +5,11 @@ texts. A byte is predicted from its longest known context; if it never followed
 there, the model pays for an escape and goes on with the shorter context, where the
 symbols already ruled out no longer count (exclusion). The chance of an escape is
 estimated by the number of distinct symbols that followed a context. The trie is held
-as sorted arrays, and all positions of a megabyte of text walk it together.
+as sorted arrays, and many positions walk it together.
 
-Counts cover all training texts, by a shuffle that grows with them. The trie that is
-broadcast holds at most ``MAX_NODES`` leaves; a larger one loses its rarest leaves.
+Counts cover all training texts, in a table that grows with them. The predictions of
+frequent grams (at most ``MAX_NODES``) are broadcast. All others, known or new, are looked
+up in the whole table, which is dealt out by the last bytes of the contexts.
 
 Beside it stands a unigram baseline over lower-case words with add-one smoothing. The
 counts of frequent words (at most ``MAX_WORDS``) are broadcast; the others are joined.
@@ -33,6 +34,8 @@ from tablescope.sources.tables import read_table
 ORDER = 5
 CHUNK_BYTES = 1 << 21
 MAX_NODES = 4_000_000
+SHARED = 3  # grams of so many bytes are few enough for every task
+TASK_GRAMS = 1_000_000  # distinct grams whose contexts meet in one task
 MAX_WORDS = 1_000_000
 END_OF_TEXT = np.uint64(1)  # no word has this hash but by a chance of 2^-64
 PENDING = 1 << 22  # counts a task holds before it sums them up
@@ -105,9 +108,11 @@ def count_corpus(texts: DataFrame) -> DataFrame:
 class ContextTrie:
     """Levels of the trie from the longest contexts down to none. At each level:
     sorted grams with counts, sorted contexts with their total and distinct followers,
-    and both again for what the next shorter context has besides them."""
+    and both again for what the next shorter context has besides them. ``grams`` may be
+    those of some contexts only if ``short`` has all grams of ``SHARED`` bytes, sorted,
+    with their counts."""
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int = ORDER):
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, short: tuple[np.ndarray, np.ndarray] | None = None, order: int = ORDER):
         at = np.argsort(grams)
         grams, counts = grams[at], counts[at].astype(np.float64)
         self.levels = []
@@ -118,45 +123,29 @@ class ContextTrie:
             level = {"grams": grams, "counts": counts, "contexts": contexts, "totals": totals, "followers": followers}
             self.levels.append(level)
             if k:
-                shorter, link = np.unique(grams & np.uint64((1 << (8 * k)) - 1), return_inverse=True)
-                grams, counts, below = shorter, np.bincount(link, weights=counts, minlength=len(shorter)), (link, first)
-                level["below"] = below
+                endings = grams & np.uint64((1 << (8 * k)) - 1)
+                if k == SHARED and short is not None:
+                    link = np.searchsorted(short[0], endings)
+                    grams, counts = short
+                else:
+                    grams, link = np.unique(endings, return_inverse=True)
+                    counts = np.bincount(link, weights=counts, minlength=len(grams))
+                level["below"] = link, first
         for level, shorter in zip(self.levels, self.levels[1:]):
             link, first = level.pop("below")
             own = np.searchsorted(shorter["contexts"], shorter["grams"] >> np.uint64(8))[link[first]] if len(first) else first
             seen = np.add.reduceat(shorter["counts"][link], first) if len(first) else np.zeros(0)
             level["other_totals"] = shorter["totals"][own] - seen
             level["other_followers"] = shorter["followers"][own] - level["followers"]
-        top = self.levels[0]
-        of = np.searchsorted(top["contexts"], top["grams"] >> np.uint64(8))
-        self.best = np.log10(top["counts"] / (top["totals"][of] + top["followers"][of])).astype(np.float32)
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
-        """The log10 probability of each gram's last byte after the others. Each distinct
-        gram is looked up once, in sorted order, which keeps to near memory."""
-        codes, distinct = pd.factorize(grams)
-        at = np.argsort(distinct)
-        found = np.empty(len(distinct))
-        found[at] = self._log10(distinct[at])
-        return found[codes]
-
-    def _log10(self, grams: np.ndarray) -> np.ndarray:
-        top = self.levels[0]["grams"]
-        out = np.zeros(len(grams))
-        if not len(top):
-            return out - np.log10(256)
-        at = np.minimum(np.searchsorted(top, grams), len(top) - 1)
-        known = top[at] == grams
-        out[known] = self.best[at[known]]
-        rest = np.flatnonzero(~known)
-        out[rest] = self._escaped(grams[rest])
-        return out
-
-    def _escaped(self, grams: np.ndarray) -> np.ndarray:
+        """The log10 probability of each gram's last byte after the others."""
         out = np.zeros(len(grams))
         live = np.arange(len(grams))
         total, followers = np.full(len(grams), -1.0), np.zeros(len(grams))  # -1: no context known yet
         for k, level in zip(range(len(self.levels) - 1, -1, -1), self.levels):
+            if not len(level["grams"]):
+                continue
             gram = grams[live] & np.uint64((1 << (8 * (k + 1))) - 1)
             context = gram >> np.uint64(8)
             c = np.minimum(np.searchsorted(level["contexts"], context), len(level["contexts"]) - 1)
@@ -176,17 +165,67 @@ class ContextTrie:
         return out
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts from the smallest power of two up that leaves at most ``limit``."""
+def _most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The rows from the smallest power of two up that leaves at most ``limit``."""
     steps = [F.count(F.when(F.col("n") >= 2**k, 1)).alias(str(k)) for k in range(48)]
     sizes = counts.agg(*steps).first()
-    least = next(2**k for k in range(48) if sizes[k] <= limit)
-    found = counts.where(F.col("n") >= least).select("key", "n").toArrow()
+    return counts.where(F.col("n") >= next(2**k for k in range(48) if sizes[k] <= limit))
+
+
+def _by_key(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a table of two columns, sorted, and their values."""
+    found = found.toArrow()
     keys = found.column(0).to_numpy().view(np.uint64)
     at = np.argsort(keys)
     return keys[at], found.column(1).to_numpy()[at]
 
 
+def frequent_predictions(grams: DataFrame, limit: int) -> DataFrame:
+    """The log10 probability of the most frequent grams (key, log10), each after its full context."""
+    context = F.shiftright("key", 8)
+    contexts = grams.groupBy(context.alias("context")).agg((F.sum("n") + F.count(F.lit(1))).alias("all"))
+    found = _most_frequent(grams, limit).join(contexts, context == F.col("context"))
+    return found.select("key", F.log10(F.col("n") / F.col("all")).alias("log10"))
+
+
+def predictions(grams: DataFrame, asked: DataFrame) -> DataFrame:
+    """The log10 probability (key, log10) of each of the distinct grams ``asked`` (key),
+    from the counts of all ``grams``."""
+    ending = F.col("key").bitwiseAND(F.lit((1 << (8 * SHARED)) - 1))
+    context = grams.sparkSession.sparkContext
+    short = context.broadcast(_by_key(grams.groupBy(ending.alias("key")).agg(F.sum("n").cast("double").alias("n"))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches if b.num_rows]
+        if not parts:
+            return
+        keys, n = (np.concatenate(x) for x in zip(*parts))
+        wanted = np.sort(keys[n == 0])
+        if not len(wanted):
+            return
+        trie = ContextTrie(keys[n > 0], n[n > 0], short.value)
+        for i in range(0, len(wanted), 100_000):
+            k = wanted[i : i + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)), pa.array(trie.log10(k))], names=["key", "log10"])
+
+    both = grams.select("key", "n").unionByName(asked.select("key", F.lit(0).cast("long").alias("n")))
+    tasks = grams.count() // TASK_GRAMS + context.defaultParallelism
+    return both.repartition(tasks, F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * SHARED)) - 1))).mapInArrow(run, "key long, log10 double")
+
+
+def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's value, or 0, and whether it is known. Each distinct key is looked up
+    once, in sorted order, which keeps to near memory."""
+    if not len(known):
+        return np.zeros(len(keys)), np.zeros(len(keys), bool)
+    codes, distinct = pd.factorize(keys)
+    order = np.argsort(distinct)
+    at = np.empty(len(distinct), np.int64)
+    at[order] = np.minimum(np.searchsorted(known, distinct[order]), len(known) - 1)
+    hit = known[at] == distinct
+    return np.where(hit, values[at], 0.0)[codes], hit[codes]
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Per document of ``docs`` (doc_id, text), trained on the texts of ``training``:
     the model's log10 probability, and the unigram baseline with its counts."""
@@ -194,18 +233,21 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     words = counts.where("kind = 1").select("key", "n")
     train_tokens, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     context = docs.sparkSession.sparkContext
-    model = context.broadcast(_most_frequent(counts.where("kind = 0"), MAX_NODES))
-    frequent = context.broadcast(_most_frequent(words, MAX_WORDS))
+    all_grams = counts.where("kind = 0").select("key", "n")
+    likely = context.broadcast(_by_key(frequent_predictions(all_grams, MAX_NODES)))
+    frequent = context.broadcast(_by_key(_most_frequent(words, MAX_WORDS)))
     floor = float(np.log10(train_tokens + vocabulary + 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = ContextTrie(*model.value)
         known, n = frequent.value
         weight = np.log10(n + 1.0)
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch.column(1), CHUNK_BYTES):
                 grams, at = byte_grams(data, offsets)
-                score = np.add.reduceat(trie.log10(grams), at[:-1])
+                found, sure = look_up(grams, *likely.value)
+                score = np.add.reduceat(found, at[:-1])
+                open_ends = np.concatenate([[0], np.cumsum(~sure)])[at]
+                unsure = pa.ListArray.from_arrays(pa.array(open_ends, pa.int32()), pa.array(grams[~sure].view(np.int64)))
                 hashes, ends = word_hashes(data, offsets)
                 # each text's words, then its end
                 hashes = np.insert(hashes, ends[1:], END_OF_TEXT)
@@ -217,15 +259,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 rare_ends = np.concatenate([[0], np.cumsum(~hit)])[ends]
                 rare = pa.ListArray.from_arrays(pa.array(rare_ends, pa.int32()), pa.array(hashes[~hit].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(np.diff(ends)), pa.array(hits), pa.array(gained), pa.array(score), rare],
-                    names=["doc_id", "n_tokens", "hits", "gained", "score", "rare"],
+                    [batch.column(0).slice(first, end - first), pa.array(np.diff(ends)), pa.array(hits), pa.array(gained), pa.array(score), rare, unsure],
+                    names=["doc_id", "n_tokens", "hits", "gained", "score", "rare", "unsure"],
                 )
 
-    schema = "doc_id long, n_tokens long, hits long, gained double, score double, rare array<long>"
+    schema = "doc_id long, n_tokens long, hits long, gained double, score double, rare array<long>, unsure array<long>"
     scored = stage(docs.select("doc_id", text_of()).mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "lm-scored")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("rare_hits"), F.sum(F.log10(F.col("n") + 1)).alias("rare_gained"))
-    joined = scored.drop("rare").join(rare, "row", "left")
+    unsure = scored.select("row", F.explode("unsure").alias("key"))
+    unsure = unsure.join(predictions(all_grams, unsure.select("key").distinct()), "key").groupBy("row").agg(F.sum("log10").alias("unsure_score"))
+    joined = scored.drop("rare", "unsure").join(rare, "row", "left").join(unsure, "row", "left")
 
     def with_rare(a: str, b: str) -> Column:
         return F.col(a) + F.coalesce(F.col(b), F.lit(0))
@@ -236,7 +280,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         with_rare("hits", "rare_hits").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (with_rare("gained", "rare_gained") - F.col("n_tokens") * floor).alias("base_score"),
-        "score",
+        with_rare("score", "unsure_score").alias("score"),
     )
 
 

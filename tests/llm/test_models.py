@@ -56,6 +56,24 @@ def test_predictions_sum_to_one():
         assert math.isclose((10 ** trie.log10(after)).sum(), 1.0, rel_tol=1e-5)
 
 
+@pytest.mark.parametrize("frequent", [0, 50, 4_000_000])
+def test_rare_grams_count_beyond_the_broadcast(spark, monkeypatch, frequent):
+    """Scores are those of the trie of all training text, however little is broadcast."""
+    monkeypatch.setattr(language_model, "MAX_NODES", frequent)
+    rows = corpus()
+
+    def grams(text):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        return language_model.byte_grams(data, np.array([0, len(data)]))[0]
+
+    trie = language_model.ContextTrie(*np.unique(np.concatenate([grams(t) for i, t in rows if i % 3]), return_counts=True))
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.doc_id: r.score for r in language_model.score_texts(df, df.where("doc_id % 3 <> 0")).collect()}
+    assert len(got) == len(rows)
+    for i, text in rows:
+        assert math.isclose(got[i], trie.log10(grams(text)).sum(), rel_tol=1e-9)
+
+
 def test_language_model_without_training_text(spark):
     df = spark.createDataFrame([(1, "ab")], SCHEMA)
     r = language_model.score_texts(df, df.limit(0)).first()
