@@ -100,7 +100,9 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             if not rows:
                 continue
-            names = header_names(rows[0])
+            # values may stand to the right of the last header cell
+            width = max([len(rows[0]), *(j + 1 for row in rows for j, v in enumerate(row) if v is not None)])
+            names = header_names(rows[0] + [None] * (width - len(rows[0])))
             for r, row in enumerate(rows[1:], start=1):
                 for j, name in enumerate(names):
                     out.append((path, r, j + 1, name, row[j] if j < len(row) else None))

@@ -9,14 +9,14 @@ MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def tiny_xlsx() -> bytes:
+def tiny_xlsx(more: str = "") -> bytes:
     # made up for the test: inline strings, a number, a boolean, a gap and a repeated header
     sheet = (
         f'<worksheet xmlns="{MAIN}"><sheetData>'
         '<row r="1"><c r="A1" t="inlineStr"><is><t>name</t></is></c><c r="B1" t="inlineStr"><is><t>name</t></is></c>'
         '<c r="D1" t="inlineStr"><is><t>ok</t></is></c></row>'
         '<row r="2"><c r="A2" t="inlineStr"><is><t>Zoë</t></is></c><c r="B2"><v>2.5</v></c><c r="D2" t="b"><v>1</v></c></row>'
-        "</sheetData></worksheet>"
+        f"{more}</sheetData></worksheet>"
     )
     parts = {
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets><sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>',
@@ -48,3 +48,11 @@ def test_workbook_cells(spark):
         ("a.xlsx", 1, 3, "Unnamed: 2", None),
         ("a.xlsx", 1, 4, "ok", "True"),
     ]
+
+
+def test_values_beyond_the_header(spark):
+    # made up for the test: a value right of the last header cell, then a cell without one
+    wide = tiny_xlsx('<row r="3"><c r="A3"><v>1</v></c><c r="F3"><v>7</v></c><c r="G3"/></row>')
+    files = spark.createDataFrame([("a.xlsx", bytearray(wide))], "path string, content binary")
+    got = [(r.row_no, r.ordinal, r.column_name, r.value) for r in workbook_cells(files).where("ordinal > 4").orderBy("row_no", "ordinal").collect()]
+    assert got == [(1, 5, "Unnamed: 4", None), (1, 6, "Unnamed: 5", None), (2, 5, "Unnamed: 4", None), (2, 6, "Unnamed: 5", "7")]
