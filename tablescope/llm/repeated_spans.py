@@ -12,6 +12,10 @@ stretches of a repeated seed then get their text, and each shard's suffixes are
 by external induced sorting; where neighbours share ``LENGTH`` bytes, all but the
 earliest are repeats.
 
+A line that very many documents share, with different text around it, would bring all
+its stretches to one task. Those of such a frequent seed are split into their strings
+instead, which meet by their own hash; each task sends only the earliest of equal ones.
+
 A null text is empty. Rows without an id are left alone. Rows that repeat an id are taken
 for the same document. Cuts may part a character; ``remove_repeats`` drops such rests.
 """
@@ -35,6 +39,8 @@ SEED = 28
 CHUNK_BYTES = 1 << 19
 FLUSH = 1 << 19  # stretches a task collects before it sends them
 BUCKET_BYTES = 12 << 20  # text whose stretches meet in one task
+FREQUENT = 2000  # different stretches of a seed that may meet in one task
+FREQUENT_AT_ONCE = 256  # the same among those that a task sends together
 
 _VALUE = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0xD1342543DE82EF95
@@ -122,8 +128,9 @@ FIELDS = (("seeds", np.uint64), ("contents", np.uint64), ("docs", np.int64), ("s
 
 
 def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """Spans (seed, doc_id, start, end): with a null seed, bytes to remove; otherwise a
-    stretch whose seed also occurs in others, so that its text has to be compared."""
+    """Spans (seed, at, doc_id, start, end): with a null seed, bytes to remove; otherwise a
+    stretch whose seed also occurs in others, so that its text has to be compared. The
+    seed's place ``at`` is -1 if the seed is frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -136,17 +143,27 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             doc, start, count, seed, content, place = (x[order] for x in (doc, start, count, seed, content, place))
             gone = merge_spans(doc[again], start[again], (start + count + length - 1)[again])
             kept = [x[~again] for x in (seed, content, doc, start, count, place)]
+            _, first, of, seen = np.unique(kept[0], return_index=True, return_inverse=True, return_counts=True)
+            often = seen[of] > FREQUENT_AT_ONCE
+            split = [x[often] for x in (kept[2], kept[3], kept[3] + kept[4] + length - 1)]
+            # a stretch without strings tells the others of a frequent seed
+            told = np.zeros(len(often), bool)
+            told[first] = often[first]
+            kept[4] = np.where(told, 0, kept[4])
+            kept = [x[~often | told] for x in kept]
             bucket = (kept[0] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             found, first = np.unique(bucket[order], return_index=True)
             cuts = list(zip(first.tolist(), np.append(first[1:], len(order)).tolist()))
             packed = [pa.array([x[order[a:b]].astype(t).tobytes() for a, b in cuts], pa.binary()) for x, (_, t) in zip(kept, FIELDS)]
-            removed = [pa.nulls(len(cuts), pa.binary())] * 3
-            names = ["bucket", *(n for n, _ in FIELDS), "gone_docs", "gone_starts", "gone_ends"]
-            yield pa.RecordBatch.from_arrays([pa.array(found), *packed, *removed], names=names)
-            if len(gone[0]):
-                where = pa.array([int(gone[0][0]) % buckets], pa.int64())
-                yield pa.RecordBatch.from_arrays([where, *[pa.nulls(1, pa.binary())] * len(FIELDS), *(pa.array([x.astype(np.int64).tobytes()], pa.binary()) for x in gone)], names=names)
+            spans = [pa.nulls(len(cuts), pa.binary())] * 3
+            names = ["bucket", *(n for n, _ in FIELDS), "span_docs", "span_starts", "span_ends", "gone"]
+            yield pa.RecordBatch.from_arrays([pa.array(found), *packed, *spans, pa.nulls(len(cuts), pa.bool_())], names=names)
+            for spans, is_gone in ((gone, True), (split, False)):
+                if len(spans[0]):
+                    where = pa.array([int(spans[0][0]) % buckets], pa.int64())
+                    packed = [pa.array([x.astype(np.int64).tobytes()], pa.binary()) for x in spans]
+                    yield pa.RecordBatch.from_arrays([where, *[pa.nulls(1, pa.binary())] * len(FIELDS), *packed, pa.array([is_gone])], names=names)
 
         for batch in batches:
             ids = batch.column(0).to_pylist()
@@ -160,6 +177,9 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         if held:
             yield from flush()
 
+    def frequent(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        return _spans(doc, start, end, np.zeros(len(doc), np.uint64), np.full(len(doc), -1))
+
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[list[np.ndarray]] = [[] for _ in FIELDS]
         for batch in batches:
@@ -168,7 +188,8 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                     for part, i, (_, t) in zip(parts, range(1, 7), FIELDS):
                         part.append(np.frombuffer(batch.column(i)[row].as_py(), t))
                 else:
-                    yield _spans(*(np.frombuffer(batch.column(i)[row].as_py(), np.int64) for i in (7, 8, 9)))
+                    spans = [np.frombuffer(batch.column(i)[row].as_py(), np.int64) for i in (7, 8, 9)]
+                    yield _spans(*spans) if batch.column(10)[row].as_py() else frequent(*spans)
         if not parts[0]:
             return
         seed, content, doc, start, count, place = (np.concatenate(p) for p in parts)
@@ -177,16 +198,24 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         seed, content, doc, start, count, place = (x[often] for x in (seed, content, doc, start.astype(np.int64), count.astype(np.int64), place.astype(np.int64)))
         if not len(seed):
             return
+        told = count == 0
+        if told.any():
+            often = np.isin(seed, seed[told])
+            yield frequent(*(x[often & ~told] for x in (doc, start, start + count + length - 1)))
+            seed, content, doc, start, count, place = (x[~often] for x in (seed, content, doc, start, count, place))
+            if not len(seed):
+                return
         order, again = earliest(seed, content, doc, start)
         seed, doc, start, end, place = seed[order], doc[order], start[order], (start + count + length - 1)[order], place[order]
         yield _spans(*merge_spans(doc[again], start[again], end[again]))
         seed, doc, start, end, place = (x[~again] for x in (seed, doc, start, end, place))
         _, at, seen = np.unique(seed, return_inverse=True, return_counts=True)
         different = seen[at] > 1
+        place = np.where(seen[at] > FREQUENT, -1, place)
         yield _spans(*(x[different] for x in (doc, start, end, seed, place)))
 
-    fields = ", ".join(f"{n} binary" for n in [*(n for n, _ in FIELDS), "gone_docs", "gone_starts", "gone_ends"])
-    packed = docs.where("doc_id is not null").select("doc_id", text_of()).mapInArrow(run, f"bucket long, {fields}")
+    fields = ", ".join(f"{n} binary" for n in [*(n for n, _ in FIELDS), "span_docs", "span_starts", "span_ends"])
+    packed = docs.where("doc_id is not null").select("doc_id", text_of()).mapInArrow(run, f"bucket long, {fields}, gone boolean")
     return packed.repartition(buckets, "bucket").mapInArrow(meet, SPANS)
 
 
@@ -256,6 +285,21 @@ def repeats_in_shard(texts: list[bytes], doc: np.ndarray, start: np.ndarray, len
     return merge_spans(*(np.concatenate(x) for x in zip(*out))) if out else (doc[:0], start[:0], start[:0])
 
 
+def string_hashes(text: bytes, length: int) -> np.ndarray:
+    """The hash of each string of ``length`` bytes."""
+    data = np.frombuffer(text, np.uint8)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_VALUE[data] * _UP[: len(data)], out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * _DOWN[: len(data) - length + 1])
+
+
+def earliest_strings(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray, length: int) -> tuple[list[np.ndarray], tuple[np.ndarray, ...]]:
+    """The earliest of equal strings (hash, document, start), and the spans of the others."""
+    order, again = earliest(hashes, hashes, doc, start)
+    hashes, doc, start = hashes[order], doc[order], start[order]
+    return [x[~again] for x in (hashes, doc, start)], merge_spans(doc[again], start[again], start[again] + length)
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of bytes to remove, as (doc_id, start, end); they may overlap."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_of())), F.lit(0))).first()[0]
@@ -265,26 +309,62 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     asked = found.where("seed is not null").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "at", "start", "end")).alias("asked"))
     texts = docs.select("doc_id", text_of().alias("text"))
 
+    # a row with bytes is a stretch, one with an end a span to remove, any other a string whose hash is its seed
+    names = ["seed", "at", "doc_id", "start", "end", "bytes"]
+
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strings: list[tuple[np.ndarray, ...]] = []
+        size = 0
+
+        def without_text(seed: np.ndarray, doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for i in range(0, len(doc), 100_000):
+                seeds, docs, starts, ends = (pa.array(x[i : i + 100_000].astype(np.int64)) for x in (seed, doc, start, end))
+                yield pa.RecordBatch.from_arrays([seeds, pa.array(np.zeros(len(docs), np.int64)), docs, starts, ends, pa.nulls(len(docs), pa.binary())], names=names)
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            (hashes, doc, start), gone = earliest_strings(*(np.concatenate(x) for x in zip(*strings)), length)
+            yield from without_text(hashes.view(np.int64), doc, start, np.zeros(len(doc), np.int64))
+            yield from without_text(gone[0], *gone)
+
         for batch in batches:
             rows: list[tuple] = []
             for doc, text, asked in zip(*(batch.column(i) for i in range(3))):
                 doc, text = doc.as_py(), text.as_py().encode()
-                rows += [(a["seed"], a["at"], doc, a["start"], text[a["start"] : a["end"]]) for a in asked.as_py()]
+                for a in asked.as_py():
+                    part = text[a["start"] : a["end"]]
+                    if a["at"] >= 0:
+                        rows.append((a["seed"], a["at"], doc, a["start"], 0, part))
+                        continue
+                    hashes = string_hashes(part, length)
+                    strings.append((hashes, np.full(len(hashes), doc), a["start"] + np.arange(len(hashes))))
+                    size += len(hashes)
+                    if size >= FLUSH:
+                        yield from flush()
+                        strings, size = [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["seed", "at", "doc_id", "start", "bytes"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (*[pa.int64()] * 5, pa.binary()))], names=names)
+        if strings:
+            yield from flush()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [b for b in batches if b.num_rows]
         if not parts:
             return
         held = pa.Table.from_batches(parts)
-        texts, (seed, at, doc, start) = held.column(4).to_pylist(), (held.column(i).to_numpy() for i in range(4))
-        found = np.flatnonzero(may_repeat(texts, seed.view(np.uint64), at, length))
+        seed, at, doc, start, end = (held.column(i).to_numpy() for i in range(5))
+        has_text = held.column(5).is_valid().to_numpy()
+        gone = end > 0
+        yield _spans(doc[gone], start[gone], end[gone])
+        single = ~has_text & ~gone
+        if single.any():
+            yield _spans(*earliest_strings(*(x[single] for x in (seed.view(np.uint64), doc, start)), length)[1])
+        texts = held.column(5).drop_null().to_pylist()
+        seed, at, doc, start = (x[has_text] for x in (seed, at, doc, start))
+        found = np.flatnonzero(may_repeat(texts, seed.view(np.uint64), at, length)) if texts else ()
         if len(found):
             yield _spans(*repeats_in_shard([texts[i] for i in found], doc[found], start[found], length))
 
-    shards = texts.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(slices, "seed long, at long, doc_id long, start long, bytes binary")
+    shards = texts.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(slices, "seed long, at long, doc_id long, start long, end long, bytes binary")
     sorted_ = shards.repartition(buckets, "seed").mapInArrow(sort, SPANS)
     return found.where("seed is null").unionByName(sorted_).select("doc_id", "start", "end")
 

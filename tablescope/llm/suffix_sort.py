@@ -11,8 +11,9 @@ Seeds are ordered by first inducing from them unsorted, which sorts the stretche
 seed to seed, then naming the stretches by rank and sorting the string of names the same
 way. A string of names that fits into memory is sorted there by doubling.
 
-Whole runs of queue entries are handled as arrays, and queues spill to temporary files,
-so a shard may be much larger than memory. Common prefixes are exact up to ``depth``.
+Whole runs of queue entries are handled as arrays, and queues spill to temporary files.
+The text, its prefix hashes and the suffix types stay in memory, about 20 bytes for each
+character, so callers keep shards small. Common prefixes are exact up to ``depth``.
 """
 
 from __future__ import annotations

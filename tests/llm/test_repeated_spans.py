@@ -1,11 +1,12 @@
 import hashlib
+import random
 
 import numpy as np
 import pytest
 
 from tablescope.llm import repeated_spans
 from tablescope.llm.suffix_sort import sorted_suffixes
-from tests.llm.texts import SCHEMA, corpus
+from tests.llm.texts import SCHEMA, corpus, words
 
 
 def brute_force(rows, length=100):
@@ -35,6 +36,29 @@ def test_matches_a_set_of_all_strings(spark, seed):
     assert digests(spark.createDataFrame(rows, SCHEMA).repartition(5)) == brute_force(rows)
 
 
+def around_a_line(n):
+    """Made-up texts that share a line, each with other text around it."""
+    rng = random.Random(n)
+    line = words(rng, 60)[:130]
+    return [(i, f"{rng.getrandbits(300):x}{line}{rng.getrandbits(300):x}") for i in range(n)]
+
+
+def test_stretches_around_a_frequent_line_do_not_meet(spark):
+    rows = around_a_line(2500)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(16)
+    compared = repeated_spans.compare_stretches(df, 100, 8).where("seed is not null and at >= 0")
+    assert max([r["count"] for r in compared.groupBy("seed").count().collect()], default=0) <= 2000
+    assert digests(df) == brute_force(rows)
+
+
+@pytest.mark.parametrize("at_once,in_all", [(1, 1), (3, 5), (1000, 2)])
+def test_frequent_seeds_lose_no_repeats(spark, monkeypatch, at_once, in_all):
+    monkeypatch.setattr(repeated_spans, "FREQUENT_AT_ONCE", at_once)
+    monkeypatch.setattr(repeated_spans, "FREQUENT", in_all)
+    rows = corpus(4) + [(1000 + i, t) for i, t in around_a_line(40)]
+    assert digests(spark.createDataFrame(rows, SCHEMA).repartition(5)) == brute_force(rows)
+
+
 def test_texts_longer_than_a_chunk(spark, monkeypatch):
     rows = corpus(3, 20)
     rows += [(1000, "".join(t or "" for _, t in rows))]
