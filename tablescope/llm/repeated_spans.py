@@ -124,13 +124,20 @@ def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray, seed: np.ndarray
     return pa.RecordBatch.from_arrays([*first, *(pa.array(x.astype(np.int64)) for x in (doc, start, end))], names=SPAN_NAMES)
 
 
-FIELDS = (("seeds", np.uint64), ("contents", np.uint64), ("docs", np.int64), ("starts", np.int32), ("counts", np.uint8), ("places", np.uint8))
+FIELD_NAMES = ("seeds", "contents", "docs", "starts", "counts", "places")
+
+
+def field_types(length: int) -> tuple:
+    """The types that hold a stretch's fields; it has fewer strings than each has bytes."""
+    small = np.min_scalar_type(length)
+    return np.uint64, np.uint64, np.int64, np.int32, small, small
 
 
 def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Spans (seed, at, doc_id, start, end): with a null seed, bytes to remove; otherwise a
     stretch whose seed also occurs in others, so that its text has to be compared. The
     seed's place ``at`` is -1 if the seed is frequent."""
+    types = field_types(length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -155,15 +162,15 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             found, first = np.unique(bucket[order], return_index=True)
             cuts = list(zip(first.tolist(), np.append(first[1:], len(order)).tolist()))
-            packed = [pa.array([x[order[a:b]].astype(t).tobytes() for a, b in cuts], pa.binary()) for x, (_, t) in zip(kept, FIELDS)]
+            packed = [pa.array([x[order[a:b]].astype(t).tobytes() for a, b in cuts], pa.binary()) for x, t in zip(kept, types)]
             spans = [pa.nulls(len(cuts), pa.binary())] * 3
-            names = ["bucket", *(n for n, _ in FIELDS), "span_docs", "span_starts", "span_ends", "gone"]
+            names = ["bucket", *FIELD_NAMES, "span_docs", "span_starts", "span_ends", "gone"]
             yield pa.RecordBatch.from_arrays([pa.array(found), *packed, *spans, pa.nulls(len(cuts), pa.bool_())], names=names)
             for spans, is_gone in ((gone, True), (split, False)):
                 if len(spans[0]):
                     where = pa.array([int(spans[0][0]) % buckets], pa.int64())
                     packed = [pa.array([x.astype(np.int64).tobytes()], pa.binary()) for x in spans]
-                    yield pa.RecordBatch.from_arrays([where, *[pa.nulls(1, pa.binary())] * len(FIELDS), *packed, pa.array([is_gone])], names=names)
+                    yield pa.RecordBatch.from_arrays([where, *[pa.nulls(1, pa.binary())] * len(FIELD_NAMES), *packed, pa.array([is_gone])], names=names)
 
         for batch in batches:
             ids = batch.column(0).to_pylist()
@@ -181,11 +188,11 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         return _spans(doc, start, end, np.zeros(len(doc), np.uint64), np.full(len(doc), -1))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[list[np.ndarray]] = [[] for _ in FIELDS]
+        parts: list[list[np.ndarray]] = [[] for _ in FIELD_NAMES]
         for batch in batches:
             for row in range(batch.num_rows):
                 if batch.column(1)[row].is_valid:
-                    for part, i, (_, t) in zip(parts, range(1, 7), FIELDS):
+                    for part, i, t in zip(parts, range(1, 7), types):
                         part.append(np.frombuffer(batch.column(i)[row].as_py(), t))
                 else:
                     spans = [np.frombuffer(batch.column(i)[row].as_py(), np.int64) for i in (7, 8, 9)]
@@ -214,7 +221,7 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         place = np.where(seen[at] > FREQUENT, -1, place)
         yield _spans(*(x[different] for x in (doc, start, end, seed, place)))
 
-    fields = ", ".join(f"{n} binary" for n in [*(n for n, _ in FIELDS), "span_docs", "span_starts", "span_ends"])
+    fields = ", ".join(f"{n} binary" for n in [*FIELD_NAMES, "span_docs", "span_starts", "span_ends"])
     packed = docs.where("doc_id is not null").select("doc_id", text_of()).mapInArrow(run, f"bucket long, {fields}, gone boolean")
     return packed.repartition(buckets, "bucket").mapInArrow(meet, SPANS)
 
@@ -223,7 +230,7 @@ def may_repeat(texts: list[bytes], seed: np.ndarray, place: np.ndarray, length:
     """Where a stretch can share ``length`` bytes with another one of its seed. They would
     hold the seed, so also one of ``steps`` slightly shorter strings at a fixed distance
     before it; most stretches that only share a short line do not."""
-    step = (length - SEED) // steps
+    step = -(-(length - SEED) // steps)  # rounded up, or the last places of a seed had no such string
     size = length - step
     sizes = np.array([len(t) for t in texts])
     begins = np.cumsum(sizes) - sizes

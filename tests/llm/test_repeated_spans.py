@@ -25,8 +25,8 @@ def brute_force(rows, length=100):
     return out
 
 
-def digests(df):
-    cut = repeated_spans.without_repeats(df).collect()
+def digests(df, length=100):
+    cut = repeated_spans.without_repeats(df, length).collect()
     return sorted((r.doc_id, len((r.text or "").encode()), len((r.text or "").encode()) - len(r.kept), len(r.removed), hashlib.sha256(r.kept).hexdigest()) for r in cut)
 
 
@@ -36,6 +36,20 @@ def test_matches_a_set_of_all_strings(spark, seed):
     assert digests(spark.createDataFrame(rows, SCHEMA).repartition(5)) == brute_force(rows)
 
 
+@pytest.mark.parametrize("length", [50, 101, 400])
+def test_other_lengths(spark, length):
+    """Pairs of made-up texts that share just one string of that length."""
+    rng = random.Random(length)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    shared = [letters(length) for _ in range(150)]
+    rows = [(i, letters(500) + shared[i // 2] + letters(500)) for i in range(300)]
+    rows += [(1000 + i, t) for i, t in corpus(6)]
+    assert digests(spark.createDataFrame(rows, SCHEMA).repartition(5), length) == brute_force(rows, length)
+
+
 def around_a_line(n):
     """Made-up texts that share a line, each with other text around it."""
     rng = random.Random(n)
