@@ -112,9 +112,9 @@ def numeric_summary(df: DataFrame, names: Sequence[str] | None = None, exact: bo
     ``exact=False`` uses one ``percentile_approx`` pass with rank error n/accuracy.
     """
     names = [f.name for f in df.schema.fields if is_numeric(f.dataType)] if names is None else list(names)
-    # the deviation is taken from each column's distance to one of its own values, in the
+    # the deviation is taken from each column's distance to its smallest value, in the
     # column's type, so large integers keep their last digits
-    anchors = df.limit(1000).agg(*[F.first(numeric_source(n, dt), ignorenulls=True).alias(str(i)) for i, n, dt in _ordinals(df, names)]).first() if names else {}
+    anchors = df.agg(*[F.min(numeric_source(n, dt)).alias(str(i)) for i, n, dt in _ordinals(df, names)]).first() if names else {}
     cells = [
         F.struct(
             F.lit(i).alias("ordinal"),

@@ -25,6 +25,12 @@ def test_deviation_of_large_integers(spark):
         assert profile.numeric_profile(df.repartition(n)).first()["stddev"] == 3.03
 
 
+def test_deviation_of_large_integers_after_many_nulls(spark):
+    base = 9_007_199_254_740_993
+    df = spark.range(0, 3010, 1, 1).selectExpr(f"if(id < 3000, null, {base} + id) as k")
+    assert profile.numeric_profile(df).first()["stddev"] == 3.03
+
+
 def test_dashboard_of_bookings_is_varied(spark, small_dir):
     charts = choose_dashboard(column_facts(read_table(spark, small_dir, "bookings"), "bookings").collect())
     assert len(charts) == len({c[:3] for c in charts}) == 6
