@@ -5,7 +5,8 @@ sequence is cut into full pieces; its first piece takes what is left over. Full
 pieces are sequences of their own. The others are dealt at random into blocks of a
 few thousand, each packed by a grouping genetic algorithm: an offspring takes its
 mother's sequences, receives whole well-filled sequences of its father, loses those
-that held the same documents, and the displaced documents go where they fit best.
+that held the same documents, and the displaced documents fill new sequences to the brim
+as far as they can; the others go where they fit best.
 Every block evolves on several islands at once, as rows of a table; between epochs
 each island's best packing migrates to the next one, and the best of all stays.
 
@@ -36,6 +37,7 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 OFFSPRING = 8
+PATIENCE = 5  # generations without a gain before an island's epoch ends
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 Packing = list[list[int]]
@@ -121,12 +123,88 @@ def best_fit(packing: Packing, room: list[int], items: list[int], sizes: list[in
         open_rooms |= 1 << r
 
 
+def fill(items: list[int], sizes: list[int], capacity: int) -> tuple[Packing, list[int]]:
+    """Sequences of ``items`` with room for one token at most, and the items left over.
+    Each takes the largest item left and up to three that complete it; if there are none,
+    it takes the next largest and tries again."""
+    by_size: list[list[int]] = [[] for _ in range(capacity + 1)]
+    there = turned = 0  # bits s and capacity - s are set while an item has size s
+
+    def put(i: int) -> None:
+        nonlocal there, turned
+        by_size[sizes[i]].append(i)
+        there |= 1 << sizes[i]
+        turned |= 1 << (capacity - sizes[i])
+
+    def take(size: int) -> int:
+        nonlocal there, turned
+        i = by_size[size].pop()
+        if not by_size[size]:
+            there &= ~(1 << size)
+            turned &= ~(1 << (capacity - size))
+        return i
+
+    def completion(room: int, most: int = 3) -> list[int] | None:
+        if room <= 0 or there >> room & 1:
+            return [room] if room > 0 else []
+        pairs = there & (turned >> (capacity - room))
+        if room % 2 == 0 and len(by_size[room // 2]) == 1:
+            pairs &= ~(1 << (room // 2))
+        if pairs:
+            a = pairs.bit_length() - 1
+            return [a, room - a]
+        smaller = there & ((1 << room) - 1) if most > 2 and room <= 3 * there.bit_length() else 0
+        while smaller:
+            a = smaller.bit_length() - 1
+            smaller ^= 1 << a
+            i = take(a)
+            found = completion(room - a, 2)
+            put(i)
+            if found is not None:
+                return [a, *found]
+        return None
+
+    for i in items:
+        put(i)
+    full, left = [], []
+    while there:
+        size = there.bit_length() - 1
+        sequence, room = [take(size)], capacity - size
+        while True:
+            found = completion(room)
+            if found is None:
+                found = completion(room - 1)
+            if found is not None:
+                full.append(sequence + [take(s) for s in found])
+                break
+            fits = there & ((1 << room) - 1)
+            if not fits:
+                left += sequence
+                break
+            size = fits.bit_length() - 1
+            sequence.append(take(size))
+            room -= size
+    return full, left
+
+
 def fitness(packing: Packing, sizes: list[int], capacity: int) -> tuple[int, int]:
     """Fewer sequences first; among equals, the more uneven filling, which leaves
     the room in one place."""
     return len(packing), -sum(sum(sizes[i] for i in b) ** 2 for b in packing)
 
 
+def fewest_sequences(sizes: list[int], capacity: int) -> int:
+    """A lower bound for any packing. Items over half a sequence never share one, and
+    those of ``k`` tokens or more fit only beside items that leave as much room."""
+    ordered = np.sort(np.array(sizes, np.int64))
+    sums = np.concatenate([[0], np.cumsum(ordered)])
+    k = np.arange(capacity // 2 + 1)
+    low, half, high = np.searchsorted(ordered, k), np.searchsorted(ordered, capacity // 2, "right"), np.searchsorted(ordered, capacity - k, "right")
+    room = (high - half) * capacity - (sums[high] - sums[half])
+    more = np.maximum(0, -(-(sums[half] - sums[low] - room) // capacity))
+    return int(len(ordered) - half + more.max())
+
+
 def crossover(mother: Packing, father: Packing, sizes: list[int], capacity: int, rng: random.Random) -> Packing:
     filled = [b for b in father if sum(sizes[i] for i in b) >= capacity - 1]
     injected = [list(b) for b in filled if rng.random() < 0.5]
@@ -139,16 +217,19 @@ def crossover(mother: Packing, father: Packing, sizes: list[int], capacity: int,
             child.append(list(b))
         else:
             displaced += [i for i in b if i not in taken]
+    full, displaced = fill(displaced, sizes, capacity)
+    child += full
     displaced.sort(key=lambda i: -sizes[i])
     best_fit(child, [capacity - sum(sizes[i] for i in b) for b in child], displaced, sizes, capacity)
     return child
 
 
 def evolve(sizes: list[int], elites: list[Packing], capacity: int, seed: int, population: int = POPULATION, offspring: int = OFFSPRING) -> Packing:
-    """One island's epoch: the best packing bred from ``elites`` and new packings. It
-    ends early once no packing can have fewer sequences."""
+    """One island's epoch: the best packing bred from ``elites`` and new packings, in
+    generations of ``offspring``. It ends once ``PATIENCE`` generations in a row bring no
+    gain, or no packing can have fewer sequences."""
     rng = random.Random(seed)
-    least = -(-sum(sizes) // capacity)
+    least = fewest_sequences(sizes, capacity)
     scored = [(fitness(p, sizes, capacity), p) for p in elites]
     while len(scored) < population:
         noise = 0 if not scored else capacity // 16
@@ -159,14 +240,18 @@ def evolve(sizes: list[int], elites: list[Packing], capacity: int, seed: int, po
         if len(fresh) == least:
             break
     scored.sort(key=lambda x: x[0])
-    for _ in range(offspring):
-        if scored[0][0][0] == least:
-            break
-        mother, father = rng.sample(scored[: max(2, population)], 2)
-        child = crossover(mother[1], father[1], sizes, capacity, rng)
-        scored.append((fitness(child, sizes, capacity), child))
-        scored.sort(key=lambda x: x[0])
-        scored = scored[:population]
+    idle = 0
+    while offspring and idle < PATIENCE and scored[0][0][0] > least:
+        best = scored[0][0]
+        for _ in range(offspring):
+            mother, father = rng.sample(scored[: max(2, population)], 2)
+            child = crossover(mother[1], father[1], sizes, capacity, rng)
+            scored.append((fitness(child, sizes, capacity), child))
+            scored.sort(key=lambda x: x[0])
+            scored = scored[:population]
+            if scored[0][0][0] == least:
+                break
+        idle = 0 if scored[0][0] < best else idle + 1
     return scored[0][1]
 
 

@@ -48,6 +48,27 @@ def test_evolution_improves_on_best_fit():
     assert packing.fitness(bred, sizes, 1024) <= packing.fitness(plain, sizes, 1024)
 
 
+def test_usual_settings_solve_what_best_fit_does_not():
+    rng = random.Random(4)
+    triples = []
+    for _ in range(1365):
+        a, b = rng.randint(260, 380), rng.randint(260, 380)
+        triples += [a, b, 1024 - a - b]
+    for sizes in (triples, [rng.randint(150, 400) for _ in range(packing.BLOCK)]):
+        least = -(-sum(sizes) // 1024)
+        plain = packing.evolve(sizes, [], 1024, 1, population=1, offspring=0)
+        bred = packing.evolve(sizes, [], 1024, 1)
+        assert sorted(i for b in bred for i in b) == list(range(len(sizes)))
+        assert all(sum(sizes[i] for i in b) <= 1024 for b in bred)
+        assert len(plain) > 1.02 * least and len(bred) <= 1.01 * least
+
+
+def test_lower_bound_counts_items_that_cannot_share():
+    assert packing.fewest_sequences([600] * 5 + [500] * 2, 1024) == 6
+    assert packing.fewest_sequences([600] * 5 + [424] * 5, 1024) == 5
+    assert packing.fewest_sequences([300] * 7, 1024) == 3
+
+
 def test_empty_table(spark):
     empty = packing.token_pieces(spark.createDataFrame([], SCHEMA), tokenizer_file())
     assert packing.pack_pieces(empty).collect() == []
