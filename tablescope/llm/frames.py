@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.session import new_work_dir
@@ -21,7 +21,29 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    staged.staged_at = path
+    return staged
+
+
+def discard(staged: DataFrame) -> None:
+    """Deletes the files of a table that ``stage`` wrote, once nothing reads it any more."""
+    path = staged.staged_at
+    spark = staged.sparkSession
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    where.getFileSystem(spark._jsc.hadoopConfiguration()).delete(where, True)
+
+
+def positions(df: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
+    """``df`` with each row's ``position`` (from 0) in its group and the group's ``size``.
+    The sort spreads large groups over tasks; only counts by group and task are summed."""
+    task = F.shiftright("row", 33).alias("task")
+    df = stage(df.orderBy(*group, *order).withColumn("row", F.monotonically_increasing_id()), name).select("*", task)
+    runs = df.groupBy(*group, "task").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy(*group)
+    before = F.sum("n").over(whole.orderBy("task")) - F.col("n")
+    runs = runs.select(*group, "task", (before - F.col("first")).alias("shift"), F.sum("n").over(whole).alias("size"))
+    return df.join(runs, [*group, "task"]).withColumn("position", F.col("row") + F.col("shift")).drop("task", "row", "shift")
 
 
 def text_of(name: str = "text") -> Column:
