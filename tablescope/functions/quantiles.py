@@ -2,21 +2,18 @@
 
 ``percentile`` and ``median`` keep every distinct value of a group in one
 aggregation buffer, so a global median of a continuous column over a very large
-table would land in a single task. Here the work is split in two passes:
-
-1. Per group, count, minimum and maximum. Only groups of more than
-   ``accuracy`` values also get a mergeable sketch (``percentile_approx``,
-   rank error at most n/accuracy) that brackets each wanted rank between two
-   values ``lo`` and ``hi``; a smaller group's bracket is its whole range.
-   Sketch buffers thus exist only for the few large groups.
-2. Each row is classed as below, inside or above the bracket and counted per
-   distinct value; map-side partial aggregation collapses the below and above
-   classes to one row per partition. A running count over the few remaining
-   rows per group gives exact global ranks.
-
-Only about max(accuracy, 6n/accuracy) distinct values per group and wanted
-rank are ever held together. A bracket that misses its rank raises instead of
-answering wrongly.
+table would land in a single task. Two other ways are used here.
+
+*Any number of groups, of any size.* Rows are counted by group and value, so a group
+is spread over tasks by its values. The wanted ranks are then looked up in counts by
+ever finer cells of a logarithmic grid: first among all cells of a group, then inside
+the one that holds the rank, at last among its values. Each step sees at most 70,000
+cells, and the last one values that differ by a millionth.
+
+*Few groups (one a column, say).* A first pass takes counts and a mergeable sketch
+that brackets each wanted rank between two values; the second counts what lies below
+and inside. Both combine before the shuffle, so no row is shuffled at all. A bracket that
+misses its rank raises instead of answering wrongly.
 
 Positions follow linear interpolation at p * (n - 1) over the sorted values
 (0-based), as NumPy, pandas and Spark's ``percentile`` do.
@@ -26,10 +23,45 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
+GRID = (2.0**4, 2.0**20)  # cells for each doubling of the value
+
+
+def _interpolated(x0: Column, x1: Column, position: Column) -> Column:
+    below, above = F.floor(position), F.ceil(position)
+    return F.when(below == above, x0).when(position - below == 0.5, (x0 + x1) / 2.0).otherwise((above - position) * x0 + (position - below) * x1)
+
+
+def _cell(v: Column, fineness: float) -> Column:
+    """The grid cell of a value; larger values never lie in smaller cells."""
+    return F.floor(F.when(v == 0, 0.0).otherwise(F.signum(v) * (F.log2(F.abs(v)) + 1075)) * fineness)
+
+
+def _selected(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str], extra_aggs: Sequence) -> DataFrame:
+    """Quantiles by looking up ranks in counts by ever finer cells."""
+    group = F.struct(*keys).alias("__q_g")  # equal also where a key is null
+    v = F.col(value)
+    stats = df.groupBy(*keys).agg(F.count(v).alias("n"), *extra_aggs).withColumn("__q_g", group)
+    positions = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    ranks = F.array_distinct(F.array(*[f(p) for p in positions for f in (F.floor, F.ceil)]))
+    counts = df.where(v.isNotNull()).groupBy(group, v.alias("__q_v")).agg(F.count(F.lit(1)).alias("__q_c"))
+    counts = counts.select("*", *[_cell(F.col("__q_v"), g).alias(f"__q_{i}") for i, g in enumerate(GRID)])
+    found = stats.where("n > 0").select("__q_g", ranks.alias("__q_r"), F.lit(0).cast("long").alias("__q_s"))
+    inside = ["__q_g"]
+    for level in (*[f"__q_{i}" for i in range(len(GRID))], "__q_v"):
+        sums = counts.select(*inside, level, "__q_c") if len(inside) == 1 else counts.join(found, inside).select(*inside, level, "__q_c")
+        sums = sums.groupBy(*inside, level).agg(F.sum("__q_c").alias("__q_c")).join(found, inside)
+        end = F.col("__q_s") + F.sum("__q_c").over(Window.partitionBy(*inside).orderBy(level).rowsBetween(Window.unboundedPreceding, 0))
+        sums = sums.withColumn("__q_e", end).withColumn("__q_s", F.col("__q_e") - F.col("__q_c"))
+        here = F.filter("__q_r", lambda r: (r >= F.col("__q_s")) & (r < F.col("__q_e")))
+        inside = ["__q_g", level]
+        found = sums.select(*inside, here.alias("__q_r"), "__q_s").where(F.size("__q_r") > 0)
+    at = found.select("__q_g", F.explode("__q_r").alias("r"), "__q_v").groupBy("__q_g").agg(F.map_from_entries(F.collect_list(F.struct("r", "__q_v"))).alias("__q_at"))
+    quantiles = [_interpolated(F.col("__q_at")[F.floor(p)], F.col("__q_at")[F.ceil(p)], p).alias(name) for name, p in zip(names, positions)]
+    return stats.join(at, "__q_g", "left").select(*[c for c in stats.columns if c != "__q_g"], *quantiles)
 
 
 def exact_quantiles(
@@ -50,33 +82,29 @@ def exact_quantiles(
     and null quantiles. ``extra_aggs`` are aggregate columns computed in the
     first pass over the same rows, so simple statistics cost no extra scan.
     ``few_groups`` says that the schema bounds the number of groups, as for one group a
-    column; their brackets are then broadcast and the rows themselves are not shuffled.
+    column; rows are then not shuffled at all. ``accuracy`` is that of their brackets.
     """
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
+    if not few_groups:
+        return _selected(df, keys, value, probs, names, extra_aggs)
     v = F.col(value)
     margin = 3.0 / accuracy
     fracs: list[float] = []
     for p in probs:
         fracs += [max(0.0, p - margin), min(1.0, p + margin)]
 
-    # Pass 1: group size and range; a sketch only for groups too large to take whole.
+    # Pass 1: group size and range, and a sketch that only groups too large to take whole need.
     stats = df.groupBy(*keys).agg(
         F.count(v).alias("__q_n"),
         F.min(v).alias("__q_min"),
         F.max(v).alias("__q_max"),
+        F.percentile_approx(v, fracs, accuracy).alias("__q_approx"),
         *extra_aggs,
     )
-    extra_names = [c for c in stats.columns if c not in set(keys) | {"__q_n", "__q_min", "__q_max"}]
-    large = stats.where(F.col("__q_n") > accuracy).select(*keys)
-    sketch = (
-        df.join(F.broadcast(large) if keys else large, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile_approx(v, fracs, accuracy).alias("__q_approx"))
-    )
-    stats_b = stats.join(sketch, keys, "left") if keys else stats.crossJoin(sketch)
-    small = F.col("__q_approx").isNull()
-    brackets = stats_b.select(
+    extra_names = [c for c in stats.columns if c not in set(keys) | {"__q_n", "__q_min", "__q_max", "__q_approx"}]
+    small = F.col("__q_n") <= accuracy
+    brackets = stats.select(
         *keys,
         "__q_n",
         F.explode(
@@ -99,7 +127,7 @@ def exact_quantiles(
     tag = F.when(v < F.col("__q_lo"), 0).when(v > F.col("__q_hi"), 2).otherwise(1)
     counted = (
         df.where(v.isNotNull())
-        .join(F.broadcast(found) if few_groups else found, keys)
+        .join(F.broadcast(found), keys)
         .select(*keys, "__q_n", "__q_p", "__q_pos", tag.alias("__q_tag"), F.when(tag == 1, v).alias("__q_v"))
         .where(F.col("__q_tag") < 2)
         .groupBy(*keys, "__q_n", "__q_p", "__q_pos", "__q_tag", "__q_v")
@@ -116,13 +144,7 @@ def exact_quantiles(
         F.max(F.when(covers1, F.col("__q_v"))).alias("__q_x1"),
         F.max(F.when((covers0 | covers1) & (F.col("__q_tag") != 1), 1).otherwise(0)).alias("__q_miss"),
     )
-    frac = F.col("__q_pos") - r0
-    interpolated = (
-        F.when(r0 == r1, F.col("__q_x0"))
-        .when(frac == 0.5, (F.col("__q_x0") + F.col("__q_x1")) / 2.0)
-        .otherwise((r1 - F.col("__q_pos")) * F.col("__q_x0") + frac * F.col("__q_x1"))
-    )
-    checked = F.when(F.col("__q_miss") == 0, interpolated).otherwise(
+    checked = F.when(F.col("__q_miss") == 0, _interpolated(F.col("__q_x0"), F.col("__q_x1"), F.col("__q_pos"))).otherwise(
         F.raise_error(F.lit("exact quantile bracket missed its rank")).cast("double")
     )
     answer = picked.select(*keys, "__q_n", "__q_p", checked.alias("__q_q"))

@@ -152,22 +152,13 @@ def histogram_float(df: DataFrame, x: str) -> DataFrame:
     return counts.select(F.col("i").cast("int").alias("bin_index"), label.alias("label"), F.col("count").cast("bigint"))
 
 
-def histogram(df: DataFrame, x: str) -> DataFrame:
-    """Integer-width bins for integer columns and whole-valued data, equal widths otherwise."""
-    if is_integral(dtype_of(df, x)):
-        return histogram_integer(df, x)
-    v = _num(df, x)
-    whole = df.agg(F.bool_and(F.when(v.isNotNull(), v == F.floor(v))).alias("w")).collect()[0]["w"]
-    return histogram_integer(df, x) if whole else histogram_float(df, x)
-
-
 FIVE = ("min", "q1", "median", "q3", "max")
 
 
 def box_summary(df: DataFrame, x: str, digits: int = 3) -> DataFrame:
     """Min, Q1, median, Q3, max of the non-missing values (linear interpolation), one row."""
     vals = df.select(F.lit(1).alias("_g"), _num(df, x).alias("v"))
-    q = exact_quantiles(vals, ["_g"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], extra_aggs=[F.min("v").alias("min"), F.max("v").alias("max")])
+    q = exact_quantiles(vals, ["_g"], "v", [0.25, 0.5, 0.75], ["q1", "median", "q3"], extra_aggs=[F.min("v").alias("min"), F.max("v").alias("max")], few_groups=True)
     return q.select(*[round_half_up(F.col(c), digits).alias(c) for c in FIVE])
 
 
