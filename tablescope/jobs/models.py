@@ -47,8 +47,7 @@ def subscriptions_training_frame(spark: SparkSession, tables_dir: str) -> DataFr
 def subscriptions_encoded_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn of each subscription as a class index in text order."""
     df = C.labelled_rows(read_table(spark, tables_dir, "subscriptions"), "churn")
-    labels = C.class_labels(df, "churn")
-    return C.encode_label(df, "churn", labels).select("account_id", "churn", "label", F.lit(len(labels)).cast("int").alias("n_classes"))
+    return C.encode_label(df, "churn").select("account_id", "churn", "label", "n_classes")
 
 
 def passengers_imputed_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from tablescope.functions.columns import col, dtype_of, is_integral, numeric_columns, numeric_value, present, string_columns
 from tablescope.functions.hashing import DEFAULT_SEED, seeded_hash
 from tablescope.functions.datetimes import parse_day, utc_day
+from tablescope.functions.moments import correlations
 from tablescope.functions.numbers import pct, round_half_up, sturges_bins
 from tablescope.functions.quantiles import exact_quantiles
 
 AGGREGATIONS = ("mean", "median", "sum", "count")
+WIDE = 16  # numeric columns from which correlations are computed as matrices
 
 
 def _num(df: DataFrame, name: str) -> Column:
@@ -231,7 +233,14 @@ def correlation(a: Column, b: Column) -> Column:
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str], include_diagonal: bool = True, all_orders: bool = True) -> DataFrame:
-    """(x, y, r, ix, iy) for column pairs with pairwise deletion, from one aggregation."""
+    """(x, y, r, ix, iy) for column pairs with pairwise deletion, from one pass. Many columns
+    go through matrix products, as one aggregate for each pair would be too much code."""
+    if len(columns) > WIDE:
+        names = F.array(*[F.lit(c) for c in columns])
+        p = correlations(df.select(*[_num(df, c) for c in columns])).where((F.col("ix") < F.col("iy")) | F.lit(include_diagonal))
+        p = p.select(names[F.col("ix")].alias("x"), names[F.col("iy")].alias("y"), "r", "ix", "iy")
+        turned = p.where("ix < iy").select(F.col("y").alias("x"), F.col("x").alias("y"), "r", F.col("iy").alias("ix"), F.col("ix").alias("iy"))
+        return p.unionByName(turned) if all_orders else p
     cleaned = df.select(*[_num(df, c).alias(f"c{i}") for i, c in enumerate(columns)])
     pairs = [(i, j) for i in range(len(columns)) for j in range(len(columns)) if (i < j) or (include_diagonal and i == j)]
     if not pairs:

@@ -18,7 +18,6 @@ Design notes for large inputs:
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -33,8 +32,9 @@ from tablescope.functions.columns import col, dtype_of, is_numeric, is_string, n
 from tablescope.functions.hashing import DEFAULT_SEED, seeded_hash
 from tablescope.functions.names import TARGET_WORDS, has_word
 from tablescope.functions.numbers import round_half_up
+from tablescope.functions.ordering import sorted_positions
 from tablescope.functions.quantiles import exact_quantiles
-from tablescope.operators.profile import value_summary
+from tablescope.operators.profile import bounded_cardinalities
 
 log = logging.getLogger(__name__)
 
@@ -50,18 +50,15 @@ def detect_target(df: DataFrame, words: Sequence[str] = TARGET_WORDS) -> tuple[s
     values (tier 1); else the first numeric column whose values are exactly {0, 1}
     (tier 2); else the first string column with 2 values (tier 3); else (None, None, None).
     The keyword 'y' makes any name containing that letter a tier-1 candidate."""
-    summary = value_summary(df, df.columns).select("column_name", "n_distinct").collect()
-    cards = {r["column_name"]: r["n_distinct"] for r in summary}
+    numeric = {c: f"__b{i}" for i, c in enumerate(df.columns) if is_numeric(dtype_of(df, c))}
+    ends = [F.array(F.min(numeric_value(c, dtype_of(df, c))), F.max(numeric_value(c, dtype_of(df, c)))).alias(a) for c, a in numeric.items()]
+    cards, ends = bounded_cardinalities(df, extra=ends)
     for c in df.columns:
         if has_word(c, words) and MIN_CLASSES <= cards[c] <= MAX_CLASSES:
             return c, 1, cards[c]
-    binary_nums = [c for c in df.columns if is_numeric(dtype_of(df, c)) and cards[c] == 2]
-    if binary_nums:
-        row = df.agg(*[F.struct(F.min(numeric_value(c, dtype_of(df, c))), F.max(numeric_value(c, dtype_of(df, c)))).alias(f"b{i}") for i, c in enumerate(binary_nums)]).collect()[0]
-        for i, c in enumerate(binary_nums):
-            lo, hi = row[f"b{i}"]
-            if lo == 0 and hi == 1:
-                return c, 2, 2
+    for c, a in numeric.items():
+        if cards[c] == 2 and ends[a] == [0, 1]:
+            return c, 2, 2
     for c in df.columns:
         if is_string(dtype_of(df, c)) and cards[c] == 2:
             return c, 3, 2
@@ -99,16 +96,30 @@ def target_text(df: DataFrame, target: str) -> Column:
     return as_text(target, dtype_of(df, target))
 
 
+MAX_LABELS = 1000  # classes that one model can tell apart
+
+
 def class_labels(df: DataFrame, target: str) -> list[str]:
-    """All distinct target values as text in ascending binary order."""
-    return [r[0] for r in df.select(target_text(df, target).alias("t")).where("t IS NOT NULL").distinct().orderBy("t").collect()]
+    """The distinct target values as text in ascending binary order, at most ``MAX_LABELS``;
+    a target with more can't be modelled and raises."""
+    text = df.select(target_text(df, target).alias("t")).where("t IS NOT NULL").distinct()
+    labels = [r[0] for r in text.limit(MAX_LABELS + 1).collect()]
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"{target} has more than {MAX_LABELS} classes")
+    return sorted(labels, key=str.encode)
 
 
 def encode_label(df: DataFrame, target: str, labels: Sequence[str] | None = None) -> DataFrame:
-    """Adds ``label`` (double): the target's index among its distinct values in text order."""
-    labels = class_labels(df, target) if labels is None else list(labels)
-    arr = F.array(*[F.lit(x) for x in labels])
-    return df.withColumn("label", (F.array_position(arr, target_text(df, target)) - 1).cast("double"))
+    """Adds ``label`` (double): the target's index among its distinct values in text order.
+
+    Without ``labels``, values are ranked where they lie, however many there are, and
+    ``n_classes`` is added too."""
+    text = target_text(df, target)
+    if labels is not None:
+        return df.withColumn("label", (F.array_position(F.array(*[F.lit(x) for x in labels]), text) - 1).cast("double"))
+    values = df.select(text.alias("_value")).where("_value IS NOT NULL").distinct()
+    ranked = sorted_positions(values, ["_value"], "labels").select("_value", F.col("position").cast("double").alias("label"), F.col("size").cast("int").alias("n_classes"))
+    return df.join(ranked, text == F.col("_value"), "left").drop("_value")
 
 
 def feature_medians(df: DataFrame, features: Sequence[str]) -> dict[str, float | None]:
@@ -258,10 +269,6 @@ def prepare(df: DataFrame, target: str, keys: Sequence[Column], test_fraction: f
     return Prepared(target, labels, feats, medians, train, test, n_rows)
 
 
-def _positive_probability(scored: DataFrame, col_name: str) -> Column:
-    return vector_to_array(F.col(col_name))[1]
-
-
 def train_logistic_regression(p: Prepared, max_iter: int = 500) -> Trained:
     """L2-penalised logistic regression (L-BFGS); penalty 1/n_train on the unscaled
     coefficients, the scale of an inverse regularisation strength of 1."""
@@ -400,10 +407,6 @@ def auto_classify(df: DataFrame, keys: Sequence[Column], target: str | None = No
     return out, p, trained
 
 
-def ceil_fraction(n: int, fraction: float = 0.2) -> int:
-    return int(math.ceil(n * fraction))
-
-
 __all__ = [
     "detect_target", "feature_columns", "guard_reason", "encode_label", "feature_medians", "impute_features",
     "cap_rows", "hash_split", "classification_metrics", "risk_distribution", "prepare", "train_models",

@@ -17,7 +17,7 @@ from tablescope.functions.columns import col, dtype_of, is_numeric, is_string, n
 from tablescope.functions.names import KPI_WORDS, has_word, is_id_like
 from tablescope.functions.numbers import round_half_up
 from tablescope.operators.charts import correlation, pairwise_correlations
-from tablescope.operators.profile import value_counts, value_summary
+from tablescope.operators.profile import bounded_cardinalities, value_counts
 
 
 def kpi_column(df: DataFrame, words: Sequence[str] = KPI_WORDS) -> str | None:
@@ -78,8 +78,8 @@ def notable_correlations(df: DataFrame, threshold: float = 0.5, strong: float =
 
 
 def column_cardinalities(df: DataFrame) -> dict[str, int]:
-    """Exact distinct non-missing counts of every column, one small row per column."""
-    return {r["column_name"]: r["n_distinct"] for r in value_summary(df, df.columns).select("column_name", "n_distinct").collect()}
+    """Distinct non-missing values of every column, exact up to 64, in one pass."""
+    return bounded_cardinalities(df)[0]
 
 
 def segment_columns(df: DataFrame, cards: dict[str, int], lo: int = 2, hi: int = 15, k: int = 2) -> list[str]:

@@ -11,7 +11,9 @@ single buffer.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,6 @@ from pyspark.sql import types as T
 from tablescope.functions.columns import (
     as_text,
     col,
-    is_floating,
     is_integral,
     is_numeric,
     is_numeric_storage,
@@ -99,10 +100,29 @@ def top_values(df: DataFrame, names: Sequence[str] | None = None, k: int = 8) ->
     )
 
 
-def numeric_source(name: str, dtype) -> Column:
-    """A numeric column in its own type, NaN as null; integers as decimals, whose
-    differences can't overflow."""
-    return col(name).cast("decimal(20,0)") if is_integral(dtype) else numeric_value(name, dtype)
+def bounded_cardinalities(df: DataFrame, names: Sequence[str] | None = None, most: int = 64, extra: Sequence[Column] = ()) -> tuple[dict[str, int], dict]:
+    """Distinct non-missing values of every column, counted up to ``most``: a column that has
+    more gives ``most + 1``. Also returns the values of the aggregates ``extra`` by name.
+
+    Each task keeps a set of some hundred value hashes per column, and only these sets
+    are merged, so IDs and long texts cost no shuffle."""
+    names = df.columns if names is None else list(names)
+    if not names and not extra:
+        return {}, {}
+    # the sign keeps empty texts, which the sketch would skip
+    sets = [F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), as_text(n, df.schema[n].dataType)), most.bit_length())).alias(f"__n{i}") for i, n in enumerate(names)]
+    row = df.agg(*sets, *extra).first().asDict()
+    return {n: min(row.pop(f"__n{i}"), most + 1) for i, n in enumerate(names)}, row
+
+
+@F.udf(T.DoubleType())
+def _deviation(n, h, l, hh, hl, ll):
+    """The sample deviation from exact sums over integers 2^32 h + l; one call a column."""
+    if n is None or n < 2:
+        return None
+    n, h, l, hh, hl, ll = map(int, (n, h, l, hh, hl, ll))
+    total, squares = (h << 32) + l, (hh << 64) + (hl << 33) + ll
+    return math.sqrt(Fraction(n * squares - total * total, n * (n - 1)))
 
 
 def numeric_summary(df: DataFrame, names: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
@@ -112,30 +132,31 @@ def numeric_summary(df: DataFrame, names: Sequence[str] | None = None, exact: bo
     ``exact=False`` uses one ``percentile_approx`` pass with rank error n/accuracy.
     """
     names = [f.name for f in df.schema.fields if is_numeric(f.dataType)] if names is None else list(names)
-    # the deviation is taken from each column's distance to its smallest value, in the
-    # column's type, so large integers keep their last digits
-    anchors = df.agg(*[F.min(numeric_source(n, dt)).alias(str(i)) for i, n, dt in _ordinals(df, names)]).first() if names else {}
-    cells = [
-        F.struct(
-            F.lit(i).alias("ordinal"),
-            numeric_value(n, dt).alias("v"),
-            (numeric_source(n, dt) - F.lit(anchors[str(i)] or 0)).cast("double").alias("d"),
-        )
-        for i, n, dt in _ordinals(df, names)
-    ]
+    # integers are cut into halves whose sums and products add up exactly, so the deviation
+    # of long ones keeps its last digits
+    integral = [i for i, _, dt in _ordinals(df, names) if is_integral(dt)]
+    cells = []
+    for i, n, dt in _ordinals(df, names):
+        x = col(n).cast("long") if i in integral else F.lit(None).cast("long")
+        low = x.bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(1 << 31)
+        cells.append(F.struct(F.lit(i).alias("ordinal"), numeric_value(n, dt).alias("v"), F.shiftright(x, 32).alias("h"), low.alias("l")))
     long = df.select(F.inline(F.array(*cells)))
     v = F.col("v")
+    sums = {"_h": F.col("h"), "_l": F.col("l"), "_hh": F.col("h") * F.col("h"), "_hl": F.col("h") * F.col("l"), "_ll": F.col("l") * F.col("l")}
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(v).alias("mean"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-        F.stddev_samp("d").alias("stddev"),
+        F.stddev_samp(v).alias("_spread"),
+        *([F.sum(c.cast("decimal(38,0)")).alias(name) for name, c in sums.items()] if integral else []),
     ]
     if exact:
         stats = exact_quantiles(long, ["ordinal"], "v", [0.5], ["median"], extra_aggs=aggs, few_groups=True)
     else:
         stats = long.groupBy("ordinal").agg(F.count(v).alias("n"), *aggs, F.percentile_approx(v, 0.5, accuracy).alias("median"))
+    exactly = _deviation("n", *sums) if integral else F.lit(None).cast("double")
+    stats = stats.withColumn("stddev", F.when(F.col("ordinal").isin(integral), exactly).otherwise(F.col("_spread")))
     cols = _columns_frame(df, names)
     return cols.join(stats, "ordinal", "left").select(
         "ordinal",
@@ -342,7 +363,3 @@ def approx_column_catalog(df: DataFrame, lg_k: int = 14, exact_below: int = 1000
         F.coalesce("exact", "est").cast("bigint").alias("n_distinct_approx"),
         F.col("n_rows").cast("bigint"),
     )
-
-
-def is_floating_field(df: DataFrame, name: str) -> bool:
-    return is_floating(df.schema[name].dataType)

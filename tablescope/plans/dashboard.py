@@ -29,8 +29,7 @@ def auto_chart(df: DataFrame, dataset: str, x: str, y: str | None, chart_type: s
     """One chart request resolved against the table, with its data in tidy rows and the
     chart fields repeated on every row."""
     spark = df.sparkSession
-    f = column_facts(df, dataset)
-    facts = spark.createDataFrame(f.collect(), f.schema)
+    facts = column_facts(df, dataset, [df.columns[0], x, y])
     req = spark.createDataFrame([(dataset, x, y, chart_type, aggregation)], "dataset string, x_axis string, y_axis string, chart_type string, aggregation string")
     r = resolve_requests(req, facts).collect()[0]
     spec = Spec(r["chart_type_resolved"], r["x"], r["y"], r["aggregation_resolved"])
