@@ -237,7 +237,7 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str], include_diagona
     go through matrix products, as one aggregate for each pair would be too much code."""
     if len(columns) > WIDE:
         names = F.array(*[F.lit(c) for c in columns])
-        p = correlations(df.select(*[_num(df, c) for c in columns])).where((F.col("ix") < F.col("iy")) | F.lit(include_diagonal))
+        p = correlations(df.select(F.lit(0).alias("key"), F.array(*[_num(df, c) for c in columns]).alias("v"))).where((F.col("ix") < F.col("iy")) | F.lit(include_diagonal))
         p = p.select(names[F.col("ix")].alias("x"), names[F.col("iy")].alias("y"), "r", "ix", "iy")
         turned = p.where("ix < iy").select(F.col("y").alias("x"), F.col("x").alias("y"), "r", F.col("iy").alias("ix"), F.col("ix").alias("iy"))
         return p.unionByName(turned) if all_orders else p

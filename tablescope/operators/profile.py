@@ -115,14 +115,30 @@ def bounded_cardinalities(df: DataFrame, names: Sequence[str] | None = None, mos
     return {n: min(row.pop(f"__n{i}"), most + 1) for i, n in enumerate(names)}, row
 
 
-@F.udf(T.DoubleType())
-def _deviation(n, h, l, hh, hl, ll):
-    """The sample deviation from exact sums over integers 2^32 h + l; one call a column."""
-    if n is None or n < 2:
+def halves(x: Column) -> list[Column]:
+    """A long integer x = 2^32 h + l as [h, l]; sums over h, l and their products are exact."""
+    return [F.shiftright(x, 32).alias("h"), (x.bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(1 << 31)).alias("l")]
+
+
+def half_sums() -> list[Column]:
+    """Aggregates over the columns h and l of ``halves`` that ``exact_moments`` takes."""
+    h, l = F.col("h"), F.col("l")
+    return [F.sum(c.cast("decimal(38,0)")).alias(name) for name, c in zip(HALF_SUMS, (h, l, h * h, h * l, l * l))]
+
+
+HALF_SUMS = ("_h", "_l", "_hh", "_hl", "_ll")
+
+
+@F.udf(T.StructType([T.StructField("mean", T.DoubleType()), T.StructField("stddev", T.DoubleType())]))
+def exact_moments(n, h, l, hh, hl, ll):
+    """Mean and sample deviation of ``n`` integers from their ``half_sums``; one call a column."""
+    if not n or h is None:
         return None
     n, h, l, hh, hl, ll = map(int, (n, h, l, hh, hl, ll))
+    # of the integers less 2^31, which ``halves`` takes off
     total, squares = (h << 32) + l, (hh << 64) + (hl << 33) + ll
-    return math.sqrt(Fraction(n * squares - total * total, n * (n - 1)))
+    deviation = math.sqrt(Fraction(n * squares - total * total, n * (n - 1))) if n > 1 else None
+    return float(Fraction(total, n) + (1 << 31)), deviation
 
 
 def numeric_summary(df: DataFrame, names: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
@@ -138,24 +154,22 @@ def numeric_summary(df: DataFrame, names: Sequence[str] | None = None, exact: bo
     cells = []
     for i, n, dt in _ordinals(df, names):
         x = col(n).cast("long") if i in integral else F.lit(None).cast("long")
-        low = x.bitwiseAND(F.lit(0xFFFFFFFF)) - F.lit(1 << 31)
-        cells.append(F.struct(F.lit(i).alias("ordinal"), numeric_value(n, dt).alias("v"), F.shiftright(x, 32).alias("h"), low.alias("l")))
+        cells.append(F.struct(F.lit(i).alias("ordinal"), numeric_value(n, dt).alias("v"), *halves(x)))
     long = df.select(F.inline(F.array(*cells)))
     v = F.col("v")
-    sums = {"_h": F.col("h"), "_l": F.col("l"), "_hh": F.col("h") * F.col("h"), "_hl": F.col("h") * F.col("l"), "_ll": F.col("l") * F.col("l")}
     aggs = [
         F.count(F.lit(1)).alias("n_rows"),
         F.avg(v).alias("mean"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
         F.stddev_samp(v).alias("_spread"),
-        *([F.sum(c.cast("decimal(38,0)")).alias(name) for name, c in sums.items()] if integral else []),
+        *(half_sums() if integral else []),
     ]
     if exact:
         stats = exact_quantiles(long, ["ordinal"], "v", [0.5], ["median"], extra_aggs=aggs, few_groups=True)
     else:
         stats = long.groupBy("ordinal").agg(F.count(v).alias("n"), *aggs, F.percentile_approx(v, 0.5, accuracy).alias("median"))
-    exactly = _deviation("n", *sums) if integral else F.lit(None).cast("double")
+    exactly = exact_moments("n", *HALF_SUMS)["stddev"] if integral else F.lit(None).cast("double")
     stats = stats.withColumn("stddev", F.when(F.col("ordinal").isin(integral), exactly).otherwise(F.col("_spread")))
     cols = _columns_frame(df, names)
     return cols.join(stats, "ordinal", "left").select(

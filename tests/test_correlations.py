@@ -1,6 +1,7 @@
 """Correlations among many columns against NumPy, and findings worked out by hand."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tablescope.functions.moments import correlations
 from tablescope.operators import charts, findings
@@ -14,7 +15,7 @@ def test_five_hundred_columns(spark):
     v[:, 8] = np.nan
     v[5, 9] = np.inf
     df = spark.createDataFrame([[None if np.isnan(x) else float(x) for x in row] for row in v], ", ".join(f"c{i} double" for i in range(500))).repartition(3)
-    got = {(r.ix, r.iy): r.r for r in correlations(df).collect()}
+    got = {(r.ix, r.iy): r.r for r in correlations(df.select(F.lit(0).alias("key"), F.array(*df.columns).alias("v"))).collect()}
     assert len(got) == 500 * 501 // 2
     for i, j in [(0, 1), (3, 499), (250, 300), (498, 499), (12, 12)]:
         both = ~np.isnan(v[:, i]) & ~np.isnan(v[:, j])
@@ -22,6 +23,16 @@ def test_five_hundred_columns(spark):
     assert {got[min(i, j), max(i, j)] for i in (7, 8, 9) for j in range(500)} == {None}
 
 
+def test_many_tables_at_once(spark):
+    rng = np.random.default_rng(8)
+    tables = {k: rng.normal(size=(30 + k, k % 4)) for k in range(12)}
+    rows = [(k, row.tolist()) for k, t in tables.items() for row in t]
+    df = spark.createDataFrame(rows, "key long, v array<double>").repartition(5)
+    got = {(r.key, r.ix, r.iy): r.r for r in correlations(df).collect()}
+    want = {(k, i, j): np.corrcoef(t[:, i], t[:, j])[0, 1] for k, t in tables.items() for i in range(k % 4) for j in range(i, k % 4)}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
 def test_wide_and_narrow_tables_agree(spark):
     rng = np.random.default_rng(6)
     v = rng.normal(size=(60, 20)).cumsum(axis=1)
