@@ -13,29 +13,21 @@ from pyspark.sql import functions as F
 from tablescope.functions.names import DOMAIN_WORDS, GENERIC_DOMAIN, KPI_WORDS
 from tablescope.functions.numbers import round_half_up
 from tablescope.operators.classify import MAX_CLASSES, MIN_CLASSES, MIN_ROWS
+from tablescope.plans.upload_analysis import any_word, detect_upload_targets
 from tablescope.sources.uploads import NUMBER_SHAPE, ParsedUploads
 
 
-def _any_word(name: Column, words) -> Column:
-    hit = F.lit(False)
-    for w in words:
-        hit = hit | name.contains(w)
-    return hit
-
-
 def domain_of_names(names: Column) -> Column:
     """The first domain whose words occur in any of the (lower-cased) names."""
     out = F.lit(GENERIC_DOMAIN)
     for label, words in reversed(DOMAIN_WORDS):
-        out = F.when(F.exists(names, lambda n: _any_word(n, words)), F.lit(label)).otherwise(out)
+        out = F.when(F.exists(names, lambda n: any_word(n, words)), F.lit(label)).otherwise(out)
     return out
 
 
 def upload_report(up: ParsedUploads, files: DataFrame) -> DataFrame:
     """One row per accepted upload: domain, size, quality, column kinds, key measure,
     target and whether it can be modelled, with a one-line summary."""
-    from tablescope.jobs.uploads import detect_upload_targets
-
     cells = up.cells()
     catalog = up.catalog()
     quality = up.quality()
@@ -44,7 +36,7 @@ def upload_report(up: ParsedUploads, files: DataFrame) -> DataFrame:
         F.collect_list(name).alias("_names"),
         F.count_if(F.col("is_numeric")).alias("n_numeric"),
         F.count_if(~F.col("is_numeric")).alias("n_categorical"),
-        F.min(F.when(F.col("is_numeric") & _any_word(name, KPI_WORDS), F.struct("ordinal", "column_name"))).alias("_kpi_named"),
+        F.min(F.when(F.col("is_numeric") & any_word(name, KPI_WORDS), F.struct("ordinal", "column_name"))).alias("_kpi_named"),
         F.min(F.when(F.col("is_numeric"), F.struct("ordinal", "column_name"))).alias("_kpi_first"),
     )
     kpi = F.coalesce(F.col("_kpi_named"), F.col("_kpi_first"))
