@@ -181,21 +181,22 @@ def hash_split(df: DataFrame, stratum: Column | None, test_fraction: float = 0.2
 
 # ---- metrics ------------------------------------------------------------------------------
 
-def classification_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: accuracy and support-weighted precision, recall and F1 in percent (1 dp);
-    a per-class ratio with a zero denominator counts as 0."""
-    conf = pred.groupBy(F.col(label).alias("y"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("c"))
-    actual = conf.groupBy(F.col("y").alias("k")).agg(F.sum("c").alias("actual"))
-    predicted = conf.groupBy(F.col("p").alias("k")).agg(F.sum("c").alias("predicted"))
-    tp = conf.where(F.col("y") == F.col("p")).select(F.col("y").alias("k"), F.col("c").alias("tp"))
-    per = actual.join(predicted, "k", "full").join(tp, "k", "left").fillna(0, ["actual", "predicted", "tp"])
+def classification_metrics(pred: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
+    """One row (for each value of the columns ``by``): accuracy and support-weighted precision,
+    recall and F1 in percent (1 dp); a per-class ratio with a zero denominator counts as 0."""
+    key = [*by, "k"]
+    conf = pred.groupBy(*by, F.col(label).alias("y"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("c"))
+    actual = conf.groupBy(*by, F.col("y").alias("k")).agg(F.sum("c").alias("actual"))
+    predicted = conf.groupBy(*by, F.col("p").alias("k")).agg(F.sum("c").alias("predicted"))
+    tp = conf.where(F.col("y") == F.col("p")).select(*by, F.col("y").alias("k"), F.col("c").alias("tp"))
+    per = actual.join(predicted, key, "full").join(tp, key, "left").fillna(0, ["actual", "predicted", "tp"])
     prec = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("predicted").cast("double")), F.lit(0.0))
     rec = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("actual").cast("double")), F.lit(0.0))
-    per = per.select("actual", "tp", prec.alias("pr"), rec.alias("rc"))
+    per = per.select(*by, "actual", "tp", prec.alias("pr"), rec.alias("rc"))
     f1 = F.coalesce(F.try_divide(2 * F.col("pr") * F.col("rc"), F.col("pr") + F.col("rc")), F.lit(0.0))
     per = per.withColumn("f1", f1)
     total = F.sum("actual")
-    return per.agg(
+    return per.groupBy(*by).agg(
         round_half_up(F.sum("tp") * 100.0 / total, 1).alias("accuracy"),
         round_half_up(F.sum(F.col("pr") * F.col("actual")) * 100.0 / total, 1).alias("precision"),
         round_half_up(F.sum(F.col("rc") * F.col("actual")) * 100.0 / total, 1).alias("recall"),
