@@ -123,8 +123,8 @@ def best_fit(packing: Packing, room: list[int], items: list[int], sizes: list[in
         open_rooms |= 1 << r
 
 
-def fill(items: list[int], sizes: list[int], capacity: int) -> tuple[Packing, list[int]]:
-    """Sequences of ``items`` with room for one token at most, and the items left over.
+def fill(items: list[int], sizes: list[int], capacity: int) -> tuple[Packing, list[int], list[int]]:
+    """Sequences of ``items`` with room for one token at most, that room, and the items left over.
     Each takes the largest item left and up to three that complete it; if there are none,
     it takes the next largest and tries again."""
     by_size: list[list[int]] = [[] for _ in range(capacity + 1)]
@@ -144,38 +144,48 @@ def fill(items: list[int], sizes: list[int], capacity: int) -> tuple[Packing, li
             turned &= ~(1 << (capacity - size))
         return i
 
-    def completion(room: int, most: int = 3) -> list[int] | None:
-        if room <= 0 or there >> room & 1:
-            return [room] if room > 0 else []
+    def pair(room: int, but: int = 0) -> int:
+        """The larger of two sizes that make up ``room``, besides one item of size ``but``."""
         pairs = there & (turned >> (capacity - room))
-        if room % 2 == 0 and len(by_size[room // 2]) == 1:
-            pairs &= ~(1 << (room // 2))
-        if pairs:
+        while pairs:
             a = pairs.bit_length() - 1
+            b = room - a
+            if len(by_size[a]) > (a == b) + (a == but) and (b != but or a == b or len(by_size[b]) > 1):
+                return a
+            pairs &= ~(1 << a | 1 << b)
+        return 0
+
+    def completion(room: int) -> list[int] | None:
+        """Up to three sizes that make up ``room``."""
+        if room <= 0 or there >> room & 1:
+            return [room] if room > 0 else []
+        a = pair(room)
+        if a:
             return [a, room - a]
-        smaller = there & ((1 << room) - 1) if most > 2 and room <= 3 * there.bit_length() else 0
+        smaller = there & ((1 << room) - 1) if room <= 3 * there.bit_length() else 0
         while smaller:
             a = smaller.bit_length() - 1
+            if 3 * a < room:
+                return None  # the largest of three is no smaller than their mean
             smaller ^= 1 << a
-            i = take(a)
-            found = completion(room - a, 2)
-            put(i)
-            if found is not None:
-                return [a, *found]
+            b = pair(room - a, a)
+            if b:
+                return [a, b, room - a - b]
         return None
 
     for i in items:
         put(i)
-    full, left = [], []
+    full, rooms, left = [], [], []
     while there:
         size = there.bit_length() - 1
         sequence, room = [take(size)], capacity - size
         while True:
-            found = completion(room)
+            found, rest = completion(room), 0
             if found is None:
-                found = completion(room - 1)
+                found, rest = completion(room - 1), 1
             if found is not None:
                 full.append(sequence + [take(s) for s in found])
+                rooms.append(min(rest, room))
                 break
             fits = there & ((1 << room) - 1)
             if not fits:
@@ -184,13 +194,17 @@ def fill(items: list[int], sizes: list[int], capacity: int) -> tuple[Packing, li
             size = fits.bit_length() - 1
             sequence.append(take(size))
             room -= size
-    return full, left
+    return full, rooms, left
 
 
-def fitness(packing: Packing, sizes: list[int], capacity: int) -> tuple[int, int]:
+def fitness(room: list[int], capacity: int) -> tuple[int, int]:
     """Fewer sequences first; among equals, the more uneven filling, which leaves
     the room in one place."""
-    return len(packing), -sum(sum(sizes[i] for i in b) ** 2 for b in packing)
+    return len(room), -sum((capacity - r) ** 2 for r in room)
+
+
+def rooms(packing: Packing, sizes: list[int], capacity: int) -> list[int]:
+    return [capacity - sum(sizes[i] for i in b) for b in packing]
 
 
 def fewest_sequences(sizes: list[int], capacity: int) -> int:
@@ -205,23 +219,30 @@ def fewest_sequences(sizes: list[int], capacity: int) -> int:
     return int(len(ordered) - half + more.max())
 
 
-def crossover(mother: Packing, father: Packing, sizes: list[int], capacity: int, rng: random.Random) -> Packing:
-    filled = [b for b in father if sum(sizes[i] for i in b) >= capacity - 1]
-    injected = [list(b) for b in filled if rng.random() < 0.5]
-    taken = {i for b in injected for i in b}
-    child, displaced = injected, []
-    for b in mother:
-        if taken.isdisjoint(b) and sum(sizes[i] for i in b) >= capacity - 1:
-            child.append(list(b))
-        elif taken.isdisjoint(b) and rng.random() < 0.5:
-            child.append(list(b))
+def crossover(mother: Packing, father: Packing, room: tuple[list[int], list[int]], sizes: list[int], capacity: int, rng: random.Random) -> tuple[Packing, list[int]]:
+    """An offspring and the room in its sequences, from both parents and theirs."""
+    child, left = [], []
+    taken = bytearray(len(sizes))
+    for b, r in zip(father, room[1]):
+        if r <= 1 and rng.random() < 0.5:
+            child.append(b[:])
+            left.append(r)
+            for i in b:
+                taken[i] = 1
+    displaced = []
+    for b, r in zip(mother, room[0]):
+        free = [i for i in b if not taken[i]]
+        if len(free) == len(b) and (r <= 1 or rng.random() < 0.5):
+            child.append(free)
+            left.append(r)
         else:
-            displaced += [i for i in b if i not in taken]
-    full, displaced = fill(displaced, sizes, capacity)
+            displaced += free
+    full, more, displaced = fill(displaced, sizes, capacity)
     child += full
+    left += more
     displaced.sort(key=lambda i: -sizes[i])
-    best_fit(child, [capacity - sum(sizes[i] for i in b) for b in child], displaced, sizes, capacity)
-    return child
+    best_fit(child, left, displaced, sizes, capacity)
+    return child, left
 
 
 def evolve(sizes: list[int], elites: list[Packing], capacity: int, seed: int, population: int = POPULATION, offspring: int = OFFSPRING) -> Packing:
@@ -230,13 +251,20 @@ def evolve(sizes: list[int], elites: list[Packing], capacity: int, seed: int, po
     gain, or no packing can have fewer sequences."""
     rng = random.Random(seed)
     least = fewest_sequences(sizes, capacity)
-    scored = [(fitness(p, sizes, capacity), p) for p in elites]
+    scored: list[tuple[tuple[int, int], Packing, list[int]]] = []
+
+    def add(packing: Packing, room: list[int]) -> None:
+        scored.append((fitness(room, capacity), packing, room))
+
+    for p in elites:
+        add(p, rooms(p, sizes, capacity))
     while len(scored) < population:
         noise = 0 if not scored else capacity // 16
         items = sorted(range(len(sizes)), key=lambda i: -sizes[i] - rng.uniform(0, noise))
         fresh: Packing = []
-        best_fit(fresh, [], items, sizes, capacity)
-        scored.append((fitness(fresh, sizes, capacity), fresh))
+        room: list[int] = []
+        best_fit(fresh, room, items, sizes, capacity)
+        add(fresh, room)
         if len(fresh) == least:
             break
     scored.sort(key=lambda x: x[0])
@@ -245,8 +273,7 @@ def evolve(sizes: list[int], elites: list[Packing], capacity: int, seed: int, po
         best = scored[0][0]
         for _ in range(offspring):
             mother, father = rng.sample(scored[: max(2, population)], 2)
-            child = crossover(mother[1], father[1], sizes, capacity, rng)
-            scored.append((fitness(child, sizes, capacity), child))
+            add(*crossover(mother[1], father[1], (mother[2], father[2]), sizes, capacity, rng))
             scored.sort(key=lambda x: x[0])
             scored = scored[:population]
             if scored[0][0][0] == least:

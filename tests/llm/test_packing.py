@@ -45,7 +45,7 @@ def test_evolution_improves_on_best_fit():
     bred = packing.evolve(sizes, [plain], 1024, 1, population=8, offspring=200)
     assert sorted(i for b in bred for i in b) == list(range(len(sizes)))
     assert all(sum(sizes[i] for i in b) <= 1024 for b in bred)
-    assert packing.fitness(bred, sizes, 1024) <= packing.fitness(plain, sizes, 1024)
+    assert packing.fitness(packing.rooms(bred, sizes, 1024), 1024) <= packing.fitness(packing.rooms(plain, sizes, 1024), 1024)
 
 
 def test_usual_settings_solve_what_best_fit_does_not():
