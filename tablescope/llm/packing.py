@@ -168,9 +168,10 @@ def fill(items: list[int], sizes: list[int], capacity: int) -> tuple[Packing, li
             if 3 * a < room:
                 return None  # the largest of three is no smaller than their mean
             smaller ^= 1 << a
-            b = pair(room - a, a)
-            if b:
-                return [a, b, room - a - b]
+            if there & (turned >> (capacity - room + a)):
+                b = pair(room - a, a)
+                if b:
+                    return [a, b, room - a - b]
         return None
 
     for i in items:
@@ -200,7 +201,7 @@ def fill(items: list[int], sizes: list[int], capacity: int) -> tuple[Packing, li
 def fitness(room: list[int], capacity: int) -> tuple[int, int]:
     """Fewer sequences first; among equals, the more uneven filling, which leaves
     the room in one place."""
-    return len(room), -sum((capacity - r) ** 2 for r in room)
+    return len(room), -sum([(capacity - r) ** 2 for r in room])
 
 
 def rooms(packing: Packing, sizes: list[int], capacity: int) -> list[int]:
@@ -231,12 +232,16 @@ def crossover(mother: Packing, father: Packing, room: tuple[list[int], list[int]
                 taken[i] = 1
     displaced = []
     for b, r in zip(mother, room[0]):
-        free = [i for i in b if not taken[i]]
-        if len(free) == len(b) and (r <= 1 or rng.random() < 0.5):
-            child.append(free)
-            left.append(r)
+        for i in b:
+            if taken[i]:
+                displaced += [i for i in b if not taken[i]]
+                break
         else:
-            displaced += free
+            if r <= 1 or rng.random() < 0.5:
+                child.append(b[:])
+                left.append(r)
+            else:
+                displaced += b
     full, more, displaced = fill(displaced, sizes, capacity)
     child += full
     left += more
