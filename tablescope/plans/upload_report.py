@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tablescope.functions.names import DOMAIN_WORDS, GENERIC_DOMAIN, KPI_WORDS
 from tablescope.functions.numbers import round_half_up
 from tablescope.operators.classify import MAX_CLASSES, MIN_CLASSES, MIN_ROWS
-from tablescope.plans.upload_analysis import any_word, detect_upload_targets
+from tablescope.plans.upload_analysis import any_word, detect_upload_targets, findings
+from tablescope.plans.upload_models import model_leaderboard
 from tablescope.sources.uploads import NUMBER_SHAPE, ParsedUploads
 
 
@@ -26,8 +27,9 @@ def domain_of_names(names: Column) -> Column:
 
 
 def upload_report(up: ParsedUploads, files: DataFrame) -> DataFrame:
-    """One row per accepted upload: domain, size, quality, column kinds, key measure,
-    target and whether it can be modelled, with a one-line summary."""
+    """One row per accepted upload: domain, size, quality, column kinds, key measure, findings,
+    target, whether it can be modelled and how well its best model does on held-out rows,
+    with a one-line summary."""
     cells = up.cells()
     catalog = up.catalog()
     quality = up.quality()
@@ -48,11 +50,15 @@ def upload_report(up: ParsedUploads, files: DataFrame) -> DataFrame:
     targets = detect_upload_targets(catalog, accepted)
     tcol = catalog.select("file_id", F.col("column_name").alias("target_column"), (F.col("n_rows") - F.col("n_missing")).alias("_labelled"), F.col("is_numeric").alias("_t_num"))
     t = targets.join(tcol, ["file_id", "target_column"], "left")
+    found = F.sort_array(F.collect_list(F.struct("fact", "column_name", "detail", "value")))  # about ten a file
+    best = model_leaderboard(up).where("is_best").select("file_id", F.col("model").alias("best_model"), F.col("accuracy").alias("best_accuracy"))
     j = (
         quality.join(files.select("file_id", "file_name"), "file_id", "left")
         .join(kinds, "file_id", "left")
         .join(kpi_mean, "file_id", "left")
         .join(t, "file_id", "left")
+        .join(findings(up).groupBy("file_id").agg(found.alias("findings")), "file_id", "left")
+        .join(best, "file_id", "left")
     )
     features = F.col("n_numeric") - F.when(F.col("_t_num"), 1).otherwise(0)
     reason = (
@@ -71,5 +77,6 @@ def upload_report(up: ParsedUploads, files: DataFrame) -> DataFrame:
     return j.select(
         "file_id", "file_name", domain.alias("domain"), "n_rows", "n_columns", "quality_score", "band",
         missing_pct.alias("missing_pct"), "duplicate_rows", "n_numeric", "n_categorical", "kpi_column", "kpi_mean",
-        "target_column", "tier", "n_classes", reason.isNull().alias("modelable"), reason.alias("model_note"), summary.alias("summary"),
+        "target_column", "tier", "n_classes", reason.isNull().alias("modelable"), reason.alias("model_note"),
+        "findings", "best_model", "best_accuracy", summary.alias("summary"),
     )
