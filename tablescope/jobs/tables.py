@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.functions.datetimes import parse_written_day
 from tablescope.operators import charts, findings, profile, quality
 from tablescope.sources.tables import ANALYSED_TABLES, read_table
 
@@ -32,6 +33,13 @@ def adr_by_market_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.group_aggregate(_bookings(spark, tables_dir), "market_segment", "adr")
 
 
+def adr_by_arrival_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean average daily rate per arrival month, whichever way the date is written."""
+    day = parse_written_day(F.col("arrival_date"))
+    rows = _bookings(spark, tables_dir).where("adr is not null and not isnan(adr)").select(F.trunc(day, "month").alias("arrival_month"), "adr")
+    return rows.where("arrival_month is not null").groupBy("arrival_month").agg(F.avg("adr").alias("mean_adr"), F.count(F.lit(1)).alias("n_rows"))
+
+
 def top_booking_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty most frequent guest countries."""
     return charts.bar_counts(_bookings(spark, tables_dir), "country", 20)

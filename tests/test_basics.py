@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tablescope.jobs import tables
 from tablescope.operators import charts, classify, findings, profile, quality
 from tablescope.plans.dashboard import auto_chart
 
@@ -125,3 +126,13 @@ def test_models_learn_a_threshold(spark):
     board = classify.leaderboard(spark, trained).orderBy("rank").collect()
     assert [r["rank"] for r in board] == [1, 2, 3] and [r.is_best for r in board] == [True, False, False]
     assert classify.best_model(trained).name == board[0].model
+
+
+def test_rates_by_arrival_month(spark, tmp_path):
+    # one month written in every way, then texts that name no day and rates that are missing
+    march = ["2023-03-05", "2023-03-05 10:11:12", "2023-03-05T10:11:12.5", "05/03/2023", "March 5, 2023", "mARCH 31, 2023"]
+    junk = ["TBD", "", "31/02/2023", "0000-00-00", "2023-02-30", " 2023-03-05", "Mar 5, 2023", "March 32, 2023", "2023-03-05 25:00:00", None]
+    rows = [(d, float(i)) for i, d in enumerate(march)] + [(d, 99.0) for d in junk] + [("12/04/2023", -2.0), ("2023-04-01", NAN), ("2023-05-01", None)]
+    spark.createDataFrame(rows, "arrival_date string, adr double").write.parquet(str(tmp_path / "bookings.parquet"))
+    got = {(str(r.arrival_month), r.mean_adr, r.n_rows) for r in tables.adr_by_arrival_month(spark, str(tmp_path)).collect()}
+    assert got == {("2023-03-01", 2.5, 6), ("2023-04-01", -2.0, 1)}
