@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablescope.functions.columns import col, dtype_of, is_integral, numeric_columns, numeric_value, present, string_columns
+from tablescope.functions.columns import col, dtype_of, numeric_columns, numeric_value, present, string_columns
 from tablescope.functions.hashing import DEFAULT_SEED, seeded_hash
 from tablescope.functions.datetimes import parse_day, utc_day
 from tablescope.functions.moments import correlations
