@@ -376,9 +376,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return found.where("seed is null").unionByName(sorted_).select("doc_id", "start", "end")
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with ``removed``, the maximal byte spans to remove as (start, end), and
-    ``kept``, the other bytes of the text."""
+def without_repeats(docs: DataFrame, length: int = LENGTH, removed: str = "removed", kept: str = "kept") -> DataFrame:
+    """``docs`` with two more columns: ``removed``, the maximal byte spans to remove as (start,
+    end), and ``kept``, the other bytes of the text. Columns of these names are replaced."""
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("__spans"))
     joined = docs.join(spans, "doc_id", "left")
 
@@ -402,8 +402,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             out.append(b"".join(kept) + t[at:])
         return pa.array(out, pa.binary())
 
-    merged = joined.withColumn("removed", union("__spans")).withColumn("kept", cut(text_of(), "removed"))
-    return merged.select(*docs.columns, "removed", "kept")
+    merged = joined.withColumn(removed, union("__spans")).withColumn(kept, cut(text_of(), removed))
+    return merged.select(*[c for c in docs.columns if c not in (removed, kept)], removed, kept)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -414,7 +414,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def decode(kept: pa.Array) -> pa.Array:
         return pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
 
-    return without_repeats(docs, length).withColumn("text", decode("kept")).select(*docs.columns)
+    return without_repeats(docs, length, "__removed", "__kept").withColumn("text", decode("__kept")).select(*docs.columns)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,3 +108,10 @@ def test_suffix_order_and_shared_lengths(memory, names_in_memory):
         assert positions == want
         for a, b, n in zip(want, want[1:], shared[1:]):
             assert s[a : a + n] == s[b : b + n] and s[a + n : a + n + 1] != s[b + n : b + n + 1]
+
+
+def test_columns_of_any_name_survive(spark):
+    passage = "a passage that stands in both texts, word for word, and is longer than one hundred bytes, as it has to be. "
+    docs = spark.createDataFrame([(1, passage, "x", 5), (2, "first " + passage, "y", None)], "doc_id long, text string, removed string, kept int")
+    got = {r.doc_id: (r.text, r.removed, r.kept) for r in repeated_spans.remove_repeats(docs).collect()}
+    assert got == {1: (passage, "x", 5), 2: ("first ", "y", None)}
