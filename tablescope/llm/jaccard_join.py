@@ -6,14 +6,16 @@ used, and a pair must pass all of them before its sets are compared in full. Eve
 puts shingles that are frequent in the corpus last (by a sketch of all counts) and
 breaks ties by a hash of its own, so boilerplate rarely makes a candidate.
 
-The first order generates candidates from the posting lists of its prefixes. A list is
-not expanded into pairs. Its smallest member is the pivot that all others are compared
-with. Similarity distance is a metric, so the distances to the pivot rule out most other
-pairs; those between members already in one component need no comparison either. What
-remains is compared, which makes the components exact.
+The first order generates candidates, the posting lists of its prefixes; the others are
+tested on short signatures of the sets, before any text moves. A list is not expanded
+into pairs. Its most typical member, the pivot, is compared with all others, and members
+that are in one component by then need no comparison. The few that the pivot's component
+did not take in meet the rest of their list in blocks, where the signatures rule out
+most pairs at once. What remains is compared in full, which makes the components exact.
 
 Sets that are equal are joined beforehand and represented by their smallest document.
-Texts without words have an empty set and are linked with nothing.
+Texts without words have an empty set and are linked with nothing. Rows that repeat an
+id are one document with several texts, linked by any of them.
 """
 
 from __future__ import annotations
@@ -39,7 +41,10 @@ ORDERS = tuple(np.uint64(x) for x in (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0x
 BUCKET = 400_000  # postings that one task sorts together
 FLUSH = 1 << 20
 CELLS = 256  # of the histogram that bounds what two sets can share
+MARKS = 32  # bytes that a prefix in one of the further orders leaves in a signature
 LONGEST = 20_000  # larger sets could overflow a cell and are compared without it
+BLOCK = 4096  # members of a list that meet outsiders in one task
+AT_ONCE = 1 << 16  # pairs of signatures
 
 
 def _set_key(s: np.ndarray) -> bytes:
@@ -47,45 +52,69 @@ def _set_key(s: np.ndarray) -> bytes:
     return np.array([len(s) and mix(s).sum(), len(s) and mix(s ^ ORDERS[0]).sum()], np.uint64).tobytes()
 
 
-def histogram(shingles: np.ndarray) -> bytes:
-    """How many of a set's elements fall into each cell of their hash."""
-    return np.minimum(np.bincount((shingles & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8).tobytes()
+def signature(shingles: np.ndarray, percent: int) -> bytes:
+    """How many of a set's elements fall into each cell of their hash, and a bitmap of its
+    prefix for each further order."""
+    parts = [np.minimum(np.bincount((shingles & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8)]
+    for order in ORDERS[1:]:
+        place = mix(shingles ^ order)
+        size = _prefix_size(len(shingles), percent)
+        if size < len(place):
+            place = np.partition(place, size - 1)[:size]
+        marks = np.zeros(8 * MARKS, bool)
+        marks[place & np.uint64(8 * MARKS - 1)] = True
+        parts.append(np.packbits(marks))
+    return np.concatenate(parts).tobytes()
+
+
+def _prefix_size(n: int, percent: int) -> int:
+    return n - -(-percent * n // 100) + 1 if n else 0
+
+
+def may_link(x: np.ndarray, y: np.ndarray, n1: np.ndarray, n2: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these signatures and sizes can be similar: they share no more in a
+    cell than the smaller count there, and an element of their prefixes in every order."""
+    both = np.minimum(x[:, :CELLS], y[:, :CELLS]).sum(axis=1, dtype=np.int64)
+    possible = (100 * both >= percent * (n1 + n2 - both)) | (np.maximum(n1, n2) > LONGEST)
+    for first in range(CELLS, x.shape[1], MARKS):
+        possible &= (x[:, first : first + MARKS] & y[:, first : first + MARKS]).any(axis=1)
+    return possible
+
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
 
 
 def could_link(percent: int):
-    """A column function over two histograms and sizes: whether the sets can be similar,
-    as they share no more in a cell than the smaller count there."""
+    """``may_link`` as a column function."""
 
     @F.arrow_udf("boolean")
-    def possible(h1: pa.Array, h2: pa.Array, n1: pa.Array, n2: pa.Array) -> pa.Array:
-        x, y = (np.frombuffer(b"".join(h.to_pylist()), np.uint8).reshape(-1, CELLS) for h in (h1, h2))
-        n1, n2 = n1.to_numpy(zero_copy_only=False), n2.to_numpy(zero_copy_only=False)
-        both = np.minimum(x, y).sum(axis=1, dtype=np.int64)
-        return pa.array((100 * both >= percent * (n1 + n2 - both)) | (np.maximum(n1, n2) > LONGEST))
+    def possible(x: pa.Array, y: pa.Array, n1: pa.Array, n2: pa.Array) -> pa.Array:
+        return pa.array(may_link(_signatures(x), _signatures(y), n1.to_numpy(zero_copy_only=False), n2.to_numpy(zero_copy_only=False), percent))
 
     return possible
 
 
-def shingle_statistics(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
-    """Per document its set's size, key and histogram; and the frequency class of each counter:
+def shingle_statistics(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, np.ndarray]:
+    """Per document its set's size, key and signature; and the frequency class of each counter:
     0 for usual shingles, more for each doubling beyond the mean."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
-        names = ["doc_id", "n", "key", "cells", "sketch"]
+        names = ["doc_id", "n", "key", "signature", "sketch"]
         for batch in batches:
-            sizes, keys, cells, pending = [], [], [], []
+            sizes, keys, signatures, pending = [], [], [], []
             for s in shingle_sets(batch.column(1), words):
                 sizes.append(len(s))
                 keys.append(_set_key(s))
-                cells.append(histogram(s))
+                signatures.append(signature(s, percent))
                 pending.append(s)
                 if len(pending) == 4000:
                     np.add(counts, np.bincount(_counter(np.concatenate(pending)), minlength=COUNTERS), out=counts, casting="unsafe")
                     pending = []
             if pending:
                 np.add(counts, np.bincount(_counter(np.concatenate(pending)), minlength=COUNTERS), out=counts, casting="unsafe")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(cells, pa.binary()), pa.nulls(len(sizes), pa.binary())], names=names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()), pa.nulls(len(sizes), pa.binary())], names=names)
         packed = zlib.compress(np.minimum(counts, 255).astype(np.uint8).tobytes(), 1)
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array([packed], pa.binary())], names=names)
 
@@ -96,13 +125,13 @@ def shingle_statistics(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarr
                 total += np.frombuffer(zlib.decompress(packed.as_py()), np.uint8)
         yield pa.RecordBatch.from_pydict({"sketch": pa.array([zlib.compress(total.tobytes(), 1)], pa.binary())})
 
-    rows = stage(docs.select("doc_id", text_of()).mapInArrow(run, "doc_id long, n long, key binary, cells binary, sketch binary"), "jaccard-sets")
+    rows = stage(docs.select("doc_id", text_of()).mapInArrow(run, "doc_id long, n long, key binary, signature binary, sketch binary"), "jaccard-sets")
     total = np.zeros(COUNTERS, np.float64)
     # at most 64 sums of one fixed size come to the driver, one after the other
     for r in rows.where("sketch is not null").select("sketch").coalesce(64).mapInArrow(add_up, "sketch binary").toLocalIterator():
         total += np.frombuffer(zlib.decompress(r.sketch), np.uint32)
     classes = np.floor(np.log2(np.maximum(total / max(total.mean(), 8.0), 1.0))).astype(np.uint8)
-    return rows.where("n is not null").select("doc_id", "n", "key", "cells"), classes
+    return rows.where("n is not null").select("doc_id", "n", "key", "signature"), classes
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -112,7 +141,7 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 def prefix(shingles: np.ndarray, classes: np.ndarray, order: np.uint64, percent: int) -> np.ndarray:
     """A set's first elements in one of the global orders, as many as a partner must meet."""
     n = len(shingles)
-    size = n - -(-percent * n // 100) + 1 if n else 0
+    size = _prefix_size(n, percent)
     place = (classes[_counter(shingles)].astype(np.uint64) << np.uint64(59)) | (mix(shingles ^ order) >> np.uint64(5))
     return shingles[np.argpartition(place, size - 1)[:size]] if 0 < size < n else shingles
 
@@ -183,25 +212,19 @@ def posting_lists(docs: DataFrame, classes, words: int, percent: int, buckets: i
     return packed.repartition(buckets, "bucket").mapInArrow(lists, "list long, doc_id long")
 
 
-def compare(docs: DataFrame, sizes: DataFrame, pairs: DataFrame, classes, words: int, percent: int) -> DataFrame:
-    """Those ``pairs`` (a, b) that their histograms don't rule out, with the shared share of their sets: the exact similarity, or 0
-    when one of the further orders already rules out the least one. ``linked`` is exact."""
+def compare(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those ``pairs`` (a, b) of documents whose sets are similar."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
-                shared, linked = [], []
+                linked = []
                 for x, y in zip(*(shingle_sets(batch.column(i), words) for i in (2, 3))):
-                    passes = all(len(np.intersect1d(prefix(x, classes.value, o, percent), prefix(y, classes.value, o, percent))) for o in ORDERS[1:])
-                    both = len(np.intersect1d(x, y, assume_unique=True)) if passes else 0
-                    union = len(x) + len(y) - both
-                    shared.append(both / union)
-                    linked.append(100 * both >= percent * union)
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(shared, pa.float64()), pa.array(linked, pa.bool_())], names=["a", "b", "similarity", "linked"])
-
-    one, other = (sizes.select(F.col("doc_id").alias(i), F.col("cells").alias(f"h_{i}"), F.col("n").alias(f"n_{i}")) for i in ("a", "b"))
-    pairs = stage(pairs.join(one, "a").join(other, "b").where(could_link(percent)("h_a", "h_b", "n_a", "n_b")).select("a", "b"), "jaccard-possible")
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    linked.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
+                yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
     ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
     ids = stage(ids, "jaccard-asked")
     # a filter of the ids spares the other texts the shuffle
@@ -210,52 +233,87 @@ def compare(docs: DataFrame, sizes: DataFrame, pairs: DataFrame, classes, words:
     texts = stage(texts, "jaccard-texts")
     left, right = (texts.select(F.col("doc_id").alias(i), F.col("text").alias(t)) for i, t in (("a", "t1"), ("b", "t2")))
     both = pairs.join(left, "a").join(right, "b").select("a", "b", "t1", "t2")
-    return stage(both.mapInArrow(judge, "a long, b long, similarity double, linked boolean"), "jaccard-judged")
+    return stage(both.mapInArrow(judge, "a long, b long"), "jaccard-links")
+
+
+def meet_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that signatures allow between different components ``g`` of a list.
+    ``members`` (list, rep, n, signature, g, out, size): of each pair one at least is ``out``.
+    Those go to every block of their list, and only pairs that may link leave the task."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, held = None, []
+        for batch in batches:
+            where, block, rep, n, g, out, guest = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(7))
+            signs = _signatures(batch.column(7))
+            new = (where[1:] != where[:-1]) | (block[1:] != block[:-1]) | (guest[1:] != guest[:-1])
+            cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(where)]
+            found = []
+            for first, end in zip(cuts[:-1], cuts[1:]):
+                run = tuple(c[first:end] for c in (rep, n, g, out, signs))
+                if at != (where[first], block[first]):
+                    at, held = (where[first], block[first]), []
+                if not guest[first]:
+                    held = [np.concatenate(c) for c in zip(held, run)] if held else run
+                    continue
+                step = max(AT_ONCE // max(len(held[0]), 1), 1)
+                for k in range(0, end - first if held else 0, step):
+                    x = tuple(c[k : k + step] for c in run)
+                    apart = (x[2][:, None] != held[2]) & (~held[3] | (x[0][:, None] > held[0]))
+                    apart &= (100 * x[1][:, None] >= percent * held[1]) & (100 * held[1] >= percent * x[1][:, None])
+                    i, j = np.nonzero(apart)
+                    if len(i):
+                        near = may_link(x[4][i], held[4][j], x[1][i], held[1][j], percent)
+                        found.append((x[0][i[near]], held[0][j[near]]))
+            if found:
+                a, b = (np.concatenate(c) for c in zip(*found))
+                both = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(both[0]), pa.array(both[1])], names=["a", "b"])
+
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    rows = members.withColumn("guest", F.lit(False)).withColumn("block", F.pmod(F.xxhash64("rep"), blocks).cast("int"))
+    guests = members.where("out").withColumn("guest", F.lit(True)).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    rows = rows.unionByName(guests).select("list", "block", "rep", "n", "g", "out", "guest", "signature")
+    rows = rows.repartition("list", "block").sortWithinPartitions("list", "block", "guest")
+    return rows.mapInArrow(meet, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Per document: doc_id, the size of its shingle set, and the smallest document
     reachable over links of at least ``percent`` similarity."""
-    sizes, classes = shingle_statistics(docs, words)
+    sizes, classes = shingle_statistics(docs, words, percent)
     classes = docs.sparkSession.sparkContext.broadcast(classes)
-    same = stage(sizes.where("n > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n")), "jaccard-same")
-    of = stage(sizes.join(same.select("key", "rep"), "key", "left").select("doc_id", "n", "rep"), "jaccard-of")
+    same = sizes.where("n > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("signature").alias("signature"))
+    same = stage(same, "jaccard-same")
+    of = stage(sizes.select("doc_id", "n", "key").join(same.select("key", "rep"), "key", "left").select("doc_id", "n", "rep"), "jaccard-of")
 
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     buckets = int(total * (100 - percent) / 100 / BUCKET) + 1
     buckets = max(buckets, docs.sparkSession.sparkContext.defaultParallelism)
     lists = stage(posting_lists(docs, classes, words, percent, buckets), "jaccard-postings")
-    members = stage(lists.join(of.where("rep is not null").select("doc_id", "rep", "n").distinct(), "doc_id").select("list", "rep", "n").distinct(), "jaccard-lists")
-    pivots = members.groupBy("list").agg(F.min(F.struct("rep", "n")).alias("p"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    pivots = stage(pivots.select("list", F.col("p.rep").alias("pivot"), F.col("p.n").alias("pivot_n")), "jaccard-pivots")
-    spokes = stage(members.join(pivots, "list"), "jaccard-spokes")
-
-    def close(a: str, b: str):
-        """Sizes alone allow the least similarity."""
-        return F.least(a, b) * 100 >= F.greatest(a, b) * percent
-
-    pairs = stage(spokes.where("rep <> pivot").where(close("n", "pivot_n")).select(F.col("rep").alias("a"), F.col("pivot").alias("b")).distinct(), "jaccard-pairs")
-    judged = compare(docs, sizes, pairs, classes, words, percent)
-    links = judged.where("linked").select("a", "b")
+    members = stage(lists.join(of.where("rep is not null").select("doc_id", "rep").distinct(), "doc_id").select("list", "rep").distinct(), "jaccard-lists")
+
+    # a text that others were made from shares lists with more of them than they do with each other
+    counts = members.groupBy("list").agg(F.count(F.lit(1)).alias("size"))
+    sized = stage(members.join(counts, "list"), "jaccard-sized")
+    typical = sized.groupBy("rep").agg(F.sum("size").alias("weight"))
+    pivots = sized.join(typical, "rep").groupBy("list").agg(F.max(F.struct("weight", -F.col("rep"), "rep")).getField("rep").alias("pivot"))
+    spokes = stage(sized.join(pivots, "list"), "jaccard-spokes")
+
+    one, other = (same.select(F.col("rep").alias(i), F.col("signature").alias(f"s_{i}"), F.col("n").alias(f"n_{i}")) for i in ("a", "b"))
+    pairs = spokes.where("rep <> pivot").select(F.greatest("rep", "pivot").alias("a"), F.least("rep", "pivot").alias("b")).distinct()
+    pairs = pairs.join(one, "a").join(other, "b").where(could_link(percent)("s_a", "s_b", "n_a", "n_b")).select("a", "b").distinct()
+    pairs = stage(pairs, "jaccard-pairs")
+    links = compare(docs, pairs, words, percent)
     groups = stage(connected_components(links), "jaccard-groups")
 
     # members that the pivot's component did not take in, and whom they might still match
-    known = spokes.join(judged.select(F.col("a").alias("rep"), F.col("b").alias("pivot"), "similarity", "linked"), ["rep", "pivot"], "left")
-    exact = F.when(F.col("rep") == F.col("pivot"), 1.0).otherwise(F.when(F.col("similarity") > 0, F.col("similarity")))
-    most = F.coalesce(exact, F.least(F.lit(percent / 100), F.least("n", "pivot_n") / F.greatest("n", "pivot_n")))
-    known = known.select("list", "rep", "n", "pivot", F.coalesce(exact, F.lit(0.0)).alias("low"), most.alias("high"))
-    group = groups.select(F.col("node").alias("rep"), F.col("component").alias("g"))
-    known = known.join(group, "rep", "left").withColumn("g", F.coalesce("g", "rep"))
-    known = known.join(groups.select(F.col("node").alias("pivot"), F.col("component").alias("pg")), "pivot", "left").withColumn("out", F.col("g") != F.coalesce("pg", "pivot"))
-    known = stage(known.select("list", "rep", "n", "low", "high", "g", "out"), "jaccard-known")
-    x = known.where("out").select("list", *[F.col(c).alias(f"x_{c}") for c in ("rep", "n", "low", "high", "g")])
-    slack = 1 - percent / 100 + 1e-9
-    met = x.join(known, "list").where("x_g <> g and (not out or x_rep < rep)").where(close("x_n", "n"))
-    met = met.where((F.col("low") - F.col("x_high") <= slack) & (F.col("x_low") - F.col("high") <= slack))
-    more = met.select(F.greatest("x_rep", "rep").alias("a"), F.least("x_rep", "rep").alias("b")).distinct()
-    more = stage(more.join(judged.select("a", "b"), ["a", "b"], "left_anti"), "jaccard-more")
-    late = compare(docs, sizes, more, classes, words, percent).where("linked").select("a", "b")
-    groups = connected_components(links.unionByName(late))
+    rest = spokes.join(groups.select(F.col("node").alias("rep"), F.col("component").alias("g")), "rep", "left").withColumn("g", F.coalesce("g", "rep"))
+    rest = rest.join(groups.select(F.col("node").alias("pivot"), F.col("component").alias("pg")), "pivot", "left").withColumn("out", F.col("g") != F.coalesce("pg", "pivot"))
+    rest = stage(rest.select("list", "rep", "size", "g", "out"), "jaccard-rest")
+    rest = rest.join(rest.where("out").select("list").distinct(), "list", "left_semi").join(same.select("rep", "n", "signature"), "rep")
+    more = stage(meet_in_blocks(rest, percent).join(pairs, ["a", "b"], "left_anti"), "jaccard-more")
+    groups = connected_components(links.unionByName(compare(docs, more, words, percent)))
 
     found = of.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep", "doc_id").alias("component_id"))

@@ -51,3 +51,23 @@ def test_drop_keeps_one_of_each_group(spark):
 
 def test_empty_table(spark):
     assert jaccard_join.similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_an_id_with_several_texts_is_linked_by_any(spark):
+    text = [f"w{i}" for i in range(31)]
+    rows = [(5, "a few words"), (5, " ".join(text)), (7, " ".join(text[:-1] + ["other"])), (8, "nothing alike in this one")]
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()
+    assert sorted(map(tuple, got)) == [(5, 1, 5), (5, 27, 5), (7, 27, 5), (8, 1, 8)]
+
+
+def test_blocks_miss_no_pair(spark, monkeypatch):
+    """Groups of copies that were each changed elsewhere, dealt over many small blocks."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 4)
+    rows = []
+    for k in range(30):
+        w = [f"w{i}" for i in range(150)]
+        for i in range(k % 5):
+            w[(37 * k + 29 * i) % 150] = f"own{k}x{i}"
+        rows.append((k, " ".join(w)))
+    got = jaccard_join.similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
+    assert {tuple(r) for r in got} == brute_force(rows)
