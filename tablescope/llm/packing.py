@@ -37,6 +37,7 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 OFFSPRING = 8
+TASKS_A_CORE = 16  # at most, in one epoch
 PATIENCE = 5  # generations without a gain before an island's epoch ends
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -129,6 +130,7 @@ def fill(items: list[int], sizes: list[int], capacity: int) -> tuple[Packing, li
     it takes the next largest and tries again."""
     by_size: list[list[int]] = [[] for _ in range(capacity + 1)]
     there = turned = 0  # bits s and capacity - s are set while an item has size s
+    hopeless = bytearray(capacity + 1)  # items only ever go, so a room that none complete stays so
 
     def put(i: int) -> None:
         nonlocal there, turned
@@ -181,12 +183,16 @@ def fill(items: list[int], sizes: list[int], capacity: int) -> tuple[Packing, li
         size = there.bit_length() - 1
         sequence, room = [take(size)], capacity - size
         while True:
-            found, rest = completion(room), 0
-            if found is None:
-                found, rest = completion(room - 1), 1
+            found = None
+            for rest in (0, 1) if room else (0,):
+                if not hopeless[room - rest]:
+                    found = completion(room - rest)
+                    if found is not None:
+                        break
+                    hopeless[room - rest] = 1
             if found is not None:
                 full.append(sequence + [take(s) for s in found])
-                rooms.append(min(rest, room))
+                rooms.append(rest)
                 break
             fits = there & ((1 << room) - 1)
             if not fits:
@@ -305,20 +311,21 @@ def _packing(labels: list[int]) -> Packing:
 ISLAND = "block long, island int, sizes array<int>, best array<int>, n_sequences int"
 
 
-def run_epoch(islands: DataFrame, epoch: int, capacity: int) -> DataFrame:
+def run_epoch(islands: DataFrame, epoch: int, capacity: int, tasks: int) -> DataFrame:
     """``islands`` (block, island, sizes, elites as arrays of sequence numbers) with the
-    best packing each island finds."""
+    best packing each island finds. A task breeds its islands one after the other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for r in batch.to_pylist():
+            for k in range(batch.num_rows):
+                [r] = batch.slice(k, 1).to_pylist()
                 elites = [_packing(e) for e in r["elites"]]
                 best = evolve(r["sizes"], elites, capacity, seed=hash((r["block"], r["island"], epoch)))
                 row = {"block": r["block"], "island": r["island"], "sizes": r["sizes"], "best": _labels(best, len(r["sizes"])), "n_sequences": len(best)}
                 types = pa.schema([("block", pa.int64()), ("island", pa.int32()), ("sizes", pa.list_(pa.int32())), ("best", pa.list_(pa.int32())), ("n_sequences", pa.int32())])
                 yield pa.RecordBatch.from_pylist([row], types)
 
-    return islands.mapInArrow(run, ISLAND)
+    return islands.repartition(tasks, "block", "island").mapInArrow(run, ISLAND)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, block: int = BLOCK, islands: int = ISLANDS, epochs: int = EPOCHS) -> DataFrame:
@@ -333,12 +340,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, block: int = BLOCK,
     blocks = stage(blocks, "pack-blocks")
 
     seeds = blocks.select("block", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"), F.expr("transform(pieces, p -> cast(p.length as int))").alias("sizes"))
-    world = seeds.withColumn("elites", F.array().cast("array<array<int>>")).repartition(n_blocks * islands, "block", "island")
-    world = stage(run_epoch(world, 0, capacity), "pack-epoch")
+    world = seeds.withColumn("elites", F.array().cast("array<array<int>>"))
+    tasks = min(n_blocks * islands, TASKS_A_CORE * pieces.sparkSession.sparkContext.defaultParallelism)
+    world = stage(run_epoch(world, 0, capacity, tasks), "pack-epoch")
     for epoch in range(1, epochs):
         migrants = world.select("block", F.pmod(F.col("island") + 1, F.lit(islands)).alias("island"), F.col("best").alias("migrant"))
         world = world.join(migrants, ["block", "island"]).select("block", "island", "sizes", F.array("best", "migrant").alias("elites"))
-        world = stage(run_epoch(world, epoch, capacity), "pack-epoch")
+        world = stage(run_epoch(world, epoch, capacity, tasks), "pack-epoch")
     best = world.groupBy("block").agg(F.min_by("best", F.struct("n_sequences", "island")).alias("best"))
 
     placed = blocks.join(best, "block").select("block", F.explode(F.arrays_zip("pieces", "best")).alias("p")).select("p.pieces.*", (F.col("block") * block * 16 + F.col("p.best")).alias("sequence_id"))
