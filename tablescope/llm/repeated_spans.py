@@ -8,13 +8,14 @@ on its content alone, so it names the shard. Neighbouring strings with the same
 seed travel together as one stretch. Stretches go without their text at first: seeds
 that occur once are done with; of equal stretches the earliest stays, which also keeps
 a passage that a third of all documents share down to one row a task. The different
-stretches of a repeated seed then get their text, and each shard's suffixes are sorted
-by external induced sorting; where neighbours share ``LENGTH`` bytes, all but the
+stretches of a repeated seed then get their text and are sorted by seed, on disk where
+they are many. So a task takes seed after seed, a few megabytes at once, however much it
+has to do, and sorts the suffixes of these shards by external induced sorting; where neighbours share ``LENGTH`` bytes, all but the
 earliest are repeats.
 
 A line that very many documents share, with different text around it, would bring all
 its stretches to one task. Those of such a frequent seed are split into their strings
-instead, which meet by their own hash; each task sends only the earliest of equal ones.
+instead, which meet by two hashes of their own; each task sends only the earliest of equal ones.
 
 A null text is empty. Rows without an id are left alone. Rows that repeat an id are taken
 for the same document. Cuts may part a character; ``remove_repeats`` drops such rests.
@@ -37,12 +38,14 @@ from tablescope.sources.tables import read_table
 LENGTH = 100
 SEED = 28
 CHUNK_BYTES = 1 << 19
-FLUSH = 1 << 19  # stretches a task collects before it sends them
-BUCKET_BYTES = 12 << 20  # text whose stretches meet in one task
+FLUSH = 1 << 18  # stretches a task collects before it sends them
+TASK_BYTES = 64 << 20  # text whose stretches one task takes, seed by seed
+BUCKET_BYTES = 4 << 20  # text whose stretches are compared at once
+SHARD_BYTES = 8 << 20  # stretches that are sorted at once; all of a seed stay together
 FREQUENT = 2000  # different stretches of a seed that may meet in one task
 FREQUENT_AT_ONCE = 256  # the same among those that a task sends together
 
-_VALUE = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64)
+_VALUE, _SECOND_VALUE = np.random.default_rng(20240301).integers(1, 1 << 63, (2, 256), dtype=np.uint64)
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -133,7 +136,27 @@ def field_types(length: int) -> tuple:
     return np.uint64, np.uint64, np.int64, np.int32, small, small
 
 
-def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+def whole_groups(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
+    """Rows sorted by their first column, in lists of about ``limit`` bytes that never
+    part equal values."""
+    held: list[pa.RecordBatch] = []
+    size, last = 0, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy()
+        new = np.flatnonzero(np.diff(keys, prepend=keys[0] if last is None else last))
+        last = keys[-1]
+        if len(new) and size + batch.nbytes >= limit:
+            yield [*held, batch.slice(0, new[-1])]
+            held, size, batch = [], 0, batch.slice(new[-1])
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield held
+
+
+def compare_stretches(docs: DataFrame, length: int, buckets: int, tasks: int) -> DataFrame:
     """Spans (seed, at, doc_id, start, end): with a null seed, bytes to remove; otherwise a
     stretch whose seed also occurs in others, so that its text has to be compared. The
     seed's place ``at`` is -1 if the seed is frequent."""
@@ -188,6 +211,10 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         return _spans(doc, start, end, np.zeros(len(doc), np.uint64), np.full(len(doc), -1))
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for together in whole_groups(batches, BUCKET_BYTES):
+            yield from compare(together)
+
+    def compare(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[list[np.ndarray]] = [[] for _ in FIELD_NAMES]
         for batch in batches:
             for row in range(batch.num_rows):
@@ -223,7 +250,7 @@ def compare_stretches(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
     fields = ", ".join(f"{n} binary" for n in [*FIELD_NAMES, "span_docs", "span_starts", "span_ends"])
     packed = docs.where("doc_id is not null").select("doc_id", text_of()).mapInArrow(run, f"bucket long, {fields}, gone boolean")
-    return packed.repartition(buckets, "bucket").mapInArrow(meet, SPANS)
+    return packed.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(meet, SPANS)
 
 
 def may_repeat(texts: list[bytes], seed: np.ndarray, place: np.ndarray, length: int, steps: int = 4) -> np.ndarray:
@@ -292,46 +319,47 @@ def repeats_in_shard(texts: list[bytes], doc: np.ndarray, start: np.ndarray, len
     return merge_spans(*(np.concatenate(x) for x in zip(*out))) if out else (doc[:0], start[:0], start[:0])
 
 
-def string_hashes(text: bytes, length: int) -> np.ndarray:
+def string_hashes(text: bytes, length: int, value: np.ndarray = _VALUE) -> np.ndarray:
     """The hash of each string of ``length`` bytes."""
     data = np.frombuffer(text, np.uint8)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUE[data] * _UP[: len(data)], out=sums[1:])
+    np.cumsum(value[data] * _UP[: len(data)], out=sums[1:])
     return mix((sums[length:] - sums[:-length]) * _DOWN[: len(data) - length + 1])
 
 
-def earliest_strings(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray, length: int) -> tuple[list[np.ndarray], tuple[np.ndarray, ...]]:
-    """The earliest of equal strings (hash, document, start), and the spans of the others."""
-    order, again = earliest(hashes, hashes, doc, start)
-    hashes, doc, start = hashes[order], doc[order], start[order]
-    return [x[~again] for x in (hashes, doc, start)], merge_spans(doc[again], start[again], start[again] + length)
+def earliest_strings(hashes: np.ndarray, second: np.ndarray, doc: np.ndarray, start: np.ndarray, length: int) -> tuple[list[np.ndarray], tuple[np.ndarray, ...]]:
+    """The earliest of equal strings (both hashes, document, start), and the spans of the
+    others. Strings are equal if two independent hashes are, 128 bits in all."""
+    order, again = earliest(hashes, second, doc, start)
+    hashes, second, doc, start = (x[order] for x in (hashes, second, doc, start))
+    return [x[~again] for x in (hashes, second, doc, start)], merge_spans(doc[again], start[again], start[again] + length)
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Spans of bytes to remove, as (doc_id, start, end); they may overlap."""
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text_of())), F.lit(0))).first()[0]
-    buckets = max(size // BUCKET_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    found = stage(compare_stretches(docs, length, buckets), "repeats-found")
+    tasks = max(size // TASK_BYTES + 1, 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    found = stage(compare_stretches(docs, length, max(size // BUCKET_BYTES + 1, tasks), tasks), "repeats-found")
 
     asked = found.where("seed is not null").groupBy("doc_id").agg(F.collect_list(F.struct("seed", "at", "start", "end")).alias("asked"))
     texts = docs.select("doc_id", text_of().alias("text"))
 
-    # a row with bytes is a stretch, one with an end a span to remove, any other a string whose hash is its seed
+    # a row with bytes is a stretch, one with an end a span to remove, any other a string whose hashes are its seed and place
     names = ["seed", "at", "doc_id", "start", "end", "bytes"]
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings: list[tuple[np.ndarray, ...]] = []
         size = 0
 
-        def without_text(seed: np.ndarray, doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for i in range(0, len(doc), 100_000):
-                seeds, docs, starts, ends = (pa.array(x[i : i + 100_000].astype(np.int64)) for x in (seed, doc, start, end))
-                yield pa.RecordBatch.from_arrays([seeds, pa.array(np.zeros(len(docs), np.int64)), docs, starts, ends, pa.nulls(len(docs), pa.binary())], names=names)
+        def without_text(*columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for i in range(0, len(columns[0]), 100_000):
+                part = [pa.array(x[i : i + 100_000].astype(np.int64)) for x in columns]
+                yield pa.RecordBatch.from_arrays([*part, pa.nulls(len(part[0]), pa.binary())], names=names)
 
         def flush() -> Iterator[pa.RecordBatch]:
-            (hashes, doc, start), gone = earliest_strings(*(np.concatenate(x) for x in zip(*strings)), length)
-            yield from without_text(hashes.view(np.int64), doc, start, np.zeros(len(doc), np.int64))
-            yield from without_text(gone[0], *gone)
+            (hashes, second, doc, start), gone = earliest_strings(*(np.concatenate(x) for x in zip(*strings)), length)
+            yield from without_text(hashes.view(np.int64), second.view(np.int64), doc, start, np.zeros(len(doc)))
+            yield from without_text(gone[0], np.zeros(len(gone[0])), *gone)
 
         for batch in batches:
             rows: list[tuple] = []
@@ -343,7 +371,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                         rows.append((a["seed"], a["at"], doc, a["start"], 0, part))
                         continue
                     hashes = string_hashes(part, length)
-                    strings.append((hashes, np.full(len(hashes), doc), a["start"] + np.arange(len(hashes))))
+                    strings.append((hashes, string_hashes(part, length, _SECOND_VALUE), np.full(len(hashes), doc), a["start"] + np.arange(len(hashes))))
                     size += len(hashes)
                     if size >= FLUSH:
                         yield from flush()
@@ -354,17 +382,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield from flush()
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        held = pa.Table.from_batches(parts)
+        for together in whole_groups(batches, SHARD_BYTES):
+            yield from sort_shard(pa.Table.from_batches(together))
+
+    def sort_shard(held: pa.Table) -> Iterator[pa.RecordBatch]:
         seed, at, doc, start, end = (held.column(i).to_numpy() for i in range(5))
         has_text = held.column(5).is_valid().to_numpy()
         gone = end > 0
         yield _spans(doc[gone], start[gone], end[gone])
         single = ~has_text & ~gone
         if single.any():
-            yield _spans(*earliest_strings(*(x[single] for x in (seed.view(np.uint64), doc, start)), length)[1])
+            yield _spans(*earliest_strings(*(x[single] for x in (seed.view(np.uint64), at.view(np.uint64), doc, start)), length)[1])
         texts = held.column(5).drop_null().to_pylist()
         seed, at, doc, start = (x[has_text] for x in (seed, at, doc, start))
         found = np.flatnonzero(may_repeat(texts, seed.view(np.uint64), at, length)) if texts else ()
@@ -372,7 +400,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield _spans(*repeats_in_shard([texts[i] for i in found], doc[found], start[found], length))
 
     shards = texts.join(asked, "doc_id").select("doc_id", "text", "asked").mapInArrow(slices, "seed long, at long, doc_id long, start long, end long, bytes binary")
-    sorted_ = shards.repartition(buckets, "seed").mapInArrow(sort, SPANS)
+    sorted_ = shards.repartition(tasks, "seed").sortWithinPartitions("seed").mapInArrow(sort, SPANS)
     return found.where("seed is null").unionByName(sorted_).select("doc_id", "start", "end")
 
 
@@ -382,28 +410,25 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, removed: str = "remov
     spans = repeated_spans(docs, length).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("__spans"))
     joined = docs.join(spans, "doc_id", "left")
 
-    @F.arrow_udf("array<struct<start: long, end: long>>")
-    def union(spans: pa.Array) -> pa.Array:
-        out = []
-        for row in spans.to_pylist():
-            start, end = (np.array([s[k] for s in row or []], np.int64) for k in ("start", "end"))
+    @F.arrow_udf("struct<removed: array<struct<start: long, end: long>>, kept: binary>")
+    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
+        removed, kept = [], []
+        for t, row in zip(text, spans):
+            t, left, at = t.as_py().encode(), [], 0
+            start, end = (np.array([s[k] for s in row.as_py() or []], np.int64) for k in ("start", "end"))
             _, start, end = merge_spans(np.zeros(len(start), np.int64), start, end)
-            out.append([{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())])
-        return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
-
-    @F.arrow_udf("binary")
-    def cut(text: pa.Array, removed: pa.Array) -> pa.Array:
-        out = []
-        for t, spans in zip(text, removed):
-            t, kept, at = t.as_py().encode(), [], 0
-            for s in spans.as_py():
-                kept.append(t[at : s["start"]])
-                at = s["end"]
-            out.append(b"".join(kept) + t[at:])
-        return pa.array(out, pa.binary())
-
-    merged = joined.withColumn(removed, union("__spans")).withColumn(kept, cut(text_of(), removed))
-    return merged.select(*[c for c in docs.columns if c not in (removed, kept)], removed, kept)
+            gone = list(zip(start.tolist(), end.tolist()))
+            for a, b in gone:
+                left.append(t[at:a])
+                at = b
+            removed.append([{"start": a, "end": b} for a, b in gone])
+            kept.append(b"".join(left) + t[at:])
+        span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+        return pa.StructArray.from_arrays([pa.array(removed, pa.list_(span)), pa.array(kept, pa.binary())], ["removed", "kept"])
+
+    others = [c for c in docs.columns if c not in (removed, kept)]
+    merged = joined.withColumn("__cut", cut(text_of(), "__spans"))
+    return merged.select(*others, F.col("__cut.removed").alias(removed), F.col("__cut.kept").alias(kept))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -60,7 +60,7 @@ def around_a_line(n):
 def test_stretches_around_a_frequent_line_do_not_meet(spark):
     rows = around_a_line(2500)
     df = spark.createDataFrame(rows, SCHEMA).repartition(16)
-    compared = repeated_spans.compare_stretches(df, 100, 8).where("seed is not null and at >= 0")
+    compared = repeated_spans.compare_stretches(df, 100, 8, 4).where("seed is not null and at >= 0")
     assert max([r["count"] for r in compared.groupBy("seed").count().collect()], default=0) <= 2000
     assert digests(df) == brute_force(rows)
 
@@ -73,6 +73,18 @@ def test_frequent_seeds_lose_no_repeats(spark, monkeypatch, at_once, in_all):
     assert digests(spark.createDataFrame(rows, SCHEMA).repartition(5)) == brute_force(rows)
 
 
+def test_shards_of_any_size_keep_seeds_together(spark, monkeypatch):
+    """Seed after seed, with the smallest shards there can be."""
+    monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 1)
+    monkeypatch.setattr(repeated_spans, "BUCKET_BYTES", 1000)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows = corpus(5) + [(1000 + i, t) for i, t in around_a_line(40)]
+        assert digests(spark.createDataFrame(rows, SCHEMA).repartition(5)) == brute_force(rows)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_texts_longer_than_a_chunk(spark, monkeypatch):
     rows = corpus(3, 20)
     rows += [(1000, "".join(t or "" for _, t in rows))]
