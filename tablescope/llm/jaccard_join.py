@@ -40,11 +40,14 @@ COUNTERS = 1 << 21
 ORDERS = tuple(np.uint64(x) for x in (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xA0761D6478BD642F))
 BUCKET = 400_000  # postings that one task sorts together
 FLUSH = 1 << 20
-CELLS = 256  # of the histogram that bounds what two sets can share
+CELLS = (256, 4096)  # least and most of the histogram that bounds what two sets can share
+FILL = 8  # elements in a cell; in fuller ones, long texts that have nothing in common look alike
 MARKS = 32  # bytes that a prefix in one of the further orders leaves in a signature
-LONGEST = 20_000  # larger sets could overflow a cell and are compared without it
+LONGEST = 320_000  # larger sets could overflow a cell and are compared without it
 BLOCK = 4096  # members of a list that meet outsiders in one task
 AT_ONCE = 1 << 16  # pairs of signatures
+COUNTS = 1 << 24  # cells compared at once
+TOGETHER = 250  # texts of a block that meets others in one task
 
 
 def _set_key(s: np.ndarray) -> bytes:
@@ -52,10 +55,16 @@ def _set_key(s: np.ndarray) -> bytes:
     return np.array([len(s) and mix(s).sum(), len(s) and mix(s ^ ORDERS[0]).sum()], np.uint64).tobytes()
 
 
+def _cells(n: np.ndarray) -> np.ndarray:
+    """How many cells the histogram of a set of ``n`` has: a power of two."""
+    return np.clip(np.exp2(np.ceil(np.log2(np.maximum(n, 1) / FILL))), *CELLS).astype(np.int64)
+
+
 def signature(shingles: np.ndarray, percent: int) -> bytes:
     """How many of a set's elements fall into each cell of their hash, and a bitmap of its
     prefix for each further order."""
-    parts = [np.minimum(np.bincount((shingles & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS), 255).astype(np.uint8)]
+    cells = int(_cells(np.int64(len(shingles))))
+    parts = [np.minimum(np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells), 255).astype(np.uint8)]
     for order in ORDERS[1:]:
         place = mix(shingles ^ order)
         size = _prefix_size(len(shingles), percent)
@@ -74,15 +83,26 @@ def _prefix_size(n: int, percent: int) -> int:
 def may_link(x: np.ndarray, y: np.ndarray, n1: np.ndarray, n2: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets with these signatures and sizes can be similar: they share no more in a
     cell than the smaller count there, and an element of their prefixes in every order."""
-    both = np.minimum(x[:, :CELLS], y[:, :CELLS]).sum(axis=1, dtype=np.int64)
-    possible = (100 * both >= percent * (n1 + n2 - both)) | (np.maximum(n1, n2) > LONGEST)
-    for first in range(CELLS, x.shape[1], MARKS):
-        possible &= (x[:, first : first + MARKS] & y[:, first : first + MARKS]).any(axis=1)
+    possible = (100 * n1 >= percent * n2) & (100 * n2 >= percent * n1)
+    own = _cells(n1), _cells(n2)
+    for c1, c2 in np.unique(np.stack(own)[:, possible], axis=1).T.tolist():
+        alike = np.flatnonzero(possible & (own[0] == c1) & (own[1] == c2))
+        step = COUNTS // max(c1, c2)
+        for rows in (alike[k : k + step] for k in range(0, len(alike), step)):
+            (p, marks), (q, others) = (_parts(s[rows], c, min(c1, c2)) for s, c in ((x, c1), (y, c2)))
+            both = np.minimum(p, q).sum(axis=1, dtype=np.int64)
+            possible[rows] = (100 * both >= percent * (n1[rows] + n2[rows] - both)) | (np.maximum(n1[rows], n2[rows]) > LONGEST)
+            possible[rows] &= (marks & others).any(axis=2).all(axis=1)
     return possible
 
 
-def _signatures(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+def _parts(signatures: np.ndarray, own: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The histograms, with their ``own`` cells added up to ``cells``, and the bitmaps by order."""
+    rows = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
+    counts = rows[:, :own]
+    if own > cells:
+        counts = counts.reshape(len(rows), -1, cells).sum(axis=1, dtype=np.uint16)
+    return counts, rows[:, own:].reshape(len(rows), -1, MARKS)
 
 
 def could_link(percent: int):
@@ -90,7 +110,7 @@ def could_link(percent: int):
 
     @F.arrow_udf("boolean")
     def possible(x: pa.Array, y: pa.Array, n1: pa.Array, n2: pa.Array) -> pa.Array:
-        return pa.array(may_link(_signatures(x), _signatures(y), n1.to_numpy(zero_copy_only=False), n2.to_numpy(zero_copy_only=False), percent))
+        return pa.array(may_link(*(c.to_numpy(zero_copy_only=False) for c in (x, y, n1, n2)), percent))
 
     return possible
 
@@ -212,28 +232,45 @@ def posting_lists(docs: DataFrame, classes, words: int, percent: int, buckets: i
     return packed.repartition(buckets, "bucket").mapInArrow(lists, "list long, doc_id long")
 
 
+def meeting_places(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the ``cell`` in which their texts meet. Texts that pairs connect
+    share a cell, so each moves once, however many partners it has. A large family is dealt
+    into blocks, and each two blocks have a cell of their own."""
+    family = stage(connected_components(pairs), "jaccard-families")
+    blocks = family.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).alias("blocks"))
+    place = stage(family.join(blocks, "component").select("node", "component", F.pmod(F.xxhash64("node"), "blocks").alias("block")), "jaccard-places")
+    one = place.select(F.col("node").alias("a"), "component", F.col("block").alias("i"))
+    other = place.select(F.col("node").alias("b"), F.col("block").alias("j"))
+    return pairs.join(one, "a").join(other, "b").select(F.xxhash64("component", F.least("i", "j"), F.greatest("i", "j")).alias("cell"), "a", "b")
+
+
 def compare(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Those ``pairs`` (a, b) of documents whose sets are similar."""
 
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
+
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
-                linked = []
-                for x, y in zip(*(shingle_sets(batch.column(i), words) for i in (2, 3))):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-                yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    ids = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    ids = stage(ids, "jaccard-asked")
+        cell, held = None, {}
+        for batch in batches:
+            linked = []
+            for at, a, b, s in zip(*(batch.column(i).to_pylist() for i in range(3)), shingle_sets(batch.column(3), words)):
+                if at != cell:
+                    cell, held = at, {}
+                if b is None:  # a text; those of a cell come before its pairs
+                    held.setdefault(a, []).append(s)
+                linked.append(b is not None and any(similar(x, y) for x in held.get(a, ()) for y in held.get(b, ())))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    pairs = stage(meeting_places(pairs), "jaccard-asked")
+    guests = stage(pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "jaccard-guests")
     # a filter of the ids spares the other texts the shuffle
-    asked = filter_test(docs.sparkSession, build_filter(ids.select(F.xxhash64("doc_id").alias("h")), ids.count(), repeated=False))
-    texts = docs.select("doc_id", text_of().alias("text")).where(asked(F.xxhash64("doc_id"))).join(ids, "doc_id", "left_semi")
-    texts = stage(texts, "jaccard-texts")
-    left, right = (texts.select(F.col("doc_id").alias(i), F.col("text").alias(t)) for i, t in (("a", "t1"), ("b", "t2")))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "t1", "t2")
-    return stage(both.mapInArrow(judge, "a long, b long"), "jaccard-links")
+    asked = filter_test(docs.sparkSession, build_filter(guests.select(F.xxhash64("doc_id").alias("h")), guests.count(), repeated=False))
+    texts = docs.select("doc_id", text_of().alias("text")).where(asked(F.xxhash64("doc_id"))).join(guests, "doc_id")
+    rows = texts.select("cell", F.col("doc_id").alias("a"), F.lit(None).cast("long").alias("b"), "text").unionByName(pairs.withColumn("text", F.lit("")))
+    rows = rows.repartition("cell").sortWithinPartitions("cell", F.col("b").asc_nulls_first())
+    return stage(rows.mapInArrow(judge, "a long, b long"), "jaccard-links")
 
 
 def meet_in_blocks(members: DataFrame, percent: int) -> DataFrame:
@@ -244,8 +281,7 @@ def meet_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held = None, []
         for batch in batches:
-            where, block, rep, n, g, out, guest = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(7))
-            signs = _signatures(batch.column(7))
+            where, block, rep, n, g, out, guest, signs = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(8))
             new = (where[1:] != where[:-1]) | (block[1:] != block[:-1]) | (guest[1:] != guest[:-1])
             cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(where)]
             found = []

@@ -1,3 +1,5 @@
+import numpy as np
+
 from tablescope.llm import jaccard_join
 from tests.llm.texts import SCHEMA, corpus
 
@@ -71,3 +73,26 @@ def test_blocks_miss_no_pair(spark, monkeypatch):
         rows.append((k, " ".join(w)))
     got = jaccard_join.similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()
     assert {tuple(r) for r in got} == brute_force(rows)
+
+
+def test_texts_with_many_partners_meet_them_in_one_place(spark, monkeypatch):
+    pairs = [(a, b) for a in range(12) for b in range(a)] + [(101, 100)]
+    df = spark.createDataFrame(pairs, "a long, b long").repartition(4)
+    met = jaccard_join.meeting_places(df).collect()
+    assert sorted((r.a, r.b) for r in met) == sorted(pairs)
+    assert len({(r.cell, i) for r in met for i in (r.a, r.b)}) == 14  # each text moves once
+    monkeypatch.setattr(jaccard_join, "TOGETHER", 3)
+    met = jaccard_join.meeting_places(df).collect()
+    assert sorted((r.a, r.b) for r in met) == sorted(pairs)
+    assert len({r.cell for r in met}) > 2  # a large family is dealt over several tasks
+
+
+def test_signatures_tell_long_texts_apart():
+    random = np.random.default_rng(5)
+    for n in (300, 3000, 12_000):
+        a, b = (np.unique(random.integers(0, 1 << 63, n, dtype=np.uint64)) for _ in range(2))
+        near = np.unique(np.concatenate([a[: int(0.9 * n)], b[: int(0.08 * n)]]))  # 0.83 alike, another number of elements
+        x, y, z = (np.array([jaccard_join.signature(s, 75)], object) for s in (a, b, near))
+        size, other = np.array([len(a)]), np.array([len(near)])
+        assert not jaccard_join.may_link(x, y, size, np.array([len(b)]), 75)[0]
+        assert jaccard_join.may_link(x, z, size, other, 75)[0] and jaccard_join.may_link(z, x, other, size, 75)[0]
