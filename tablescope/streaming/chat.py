@@ -20,10 +20,12 @@ def intent_partials(batch: DataFrame) -> DataFrame:
     )
 
 
-def start_intent_stream(spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+def start_intent_stream(
+    spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1
+) -> StreamingQuery:
     """Tag each arriving question and add it to its day's count per intent."""
     sink = batch_sink(table_dir, lambda batch, _id: intent_partials(batch))
-    return start(read_stream(spark, source_dir, schema), sink, checkpoint_dir, "chat_intents_daily", available_now)
+    return start(read_stream(spark, source_dir, schema, files_per_batch), sink, checkpoint_dir, "chat_intents_daily", available_now)
 
 
 def intent_table(spark: SparkSession, table_dir: str) -> DataFrame:

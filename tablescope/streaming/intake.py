@@ -13,7 +13,7 @@ DECISION_SCHEMA = "file_id bigint, status string, reason string, encoding string
 
 
 def start_intake_stream(
-    spark: SparkSession, files_dir: str, files_schema, lines: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, files_dir: str, files_schema, lines: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Decide each arriving file once. A file's lines are present when the file arrives,
     so each batch joins its files with the line table; decisions, accepted cells and
@@ -33,7 +33,7 @@ def start_intake_stream(
             "quarantine": decisions.where(F.col("status") == "rejected").join(files, "file_id"),
         }
 
-    stream = read_stream(spark, files_dir, files_schema)
+    stream = read_stream(spark, files_dir, files_schema, files_per_batch)
     return start(stream, batch_sink(table_dir, reduce), checkpoint_dir, "upload_intake", available_now)
 
 

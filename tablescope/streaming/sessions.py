@@ -35,13 +35,13 @@ def daily_device_partials(sessions: DataFrame) -> DataFrame:
 
 
 def start_daily_device_stream(
-    spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1
 ) -> StreamingQuery:
     """Keeps the columns that the daily rollup needs, one row per session and batch. No
     watermark: a session is counted once however late or often it is delivered."""
     columns = [c.split()[0] for c in SESSION_PARTIAL_SCHEMA.split(", ")]
     sink = batch_sink(table_dir, lambda batch, _id: first_deliveries(batch.select(*columns)))
-    return start(read_stream(spark, source_dir, schema), sink, checkpoint_dir, "sessions_daily_device", available_now)
+    return start(read_stream(spark, source_dir, schema, files_per_batch), sink, checkpoint_dir, "sessions_daily_device", available_now)
 
 
 def daily_device_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -68,15 +68,15 @@ def row_partials(batch: DataFrame) -> DataFrame:
 
 
 def start_quality_streams(
-    spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, source_dir: str, schema, table_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int = 1
 ) -> list[StreamingQuery]:
     """Two queries over the same stream: row and missing-cell counts of every row, and the
     digests of distinct rows, which are counted on reading, so a copy is a duplicate
     whichever batch brings it and however late."""
-    raw = read_stream(spark, source_dir, schema)
+    raw = read_stream(spark, source_dir, schema, files_per_batch)
     rows = start(raw, batch_sink(f"{table_dir}/rows", lambda b, _i: row_partials(b)), f"{checkpoint_dir}/rows", "quality_rows", available_now)
     dist = start(
-        read_stream(spark, source_dir, schema),
+        read_stream(spark, source_dir, schema, files_per_batch),
         batch_sink(f"{table_dir}/distinct", lambda b, _i: row_keys(b)),
         f"{checkpoint_dir}/distinct",
         "quality_distinct",
