@@ -59,7 +59,13 @@ DISTINCT_PARTIAL_SCHEMA = "row_key string"
 
 def row_keys(batch: DataFrame) -> DataFrame:
     """A digest of every distinct row over all its columns."""
-    return batch.select(F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256).alias("row_key")).distinct()
+    digest = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
+    return distinct_digests(batch.select(digest.alias("row_key"))).select(F.lower(F.hex("row_key")).alias("row_key"))
+
+
+def distinct_digests(keys: DataFrame) -> DataFrame:
+    """The distinct values of the hex text ``row_key`` as bytes, half of what the text would shuffle."""
+    return keys.select(F.unhex("row_key").alias("row_key")).distinct()
 
 
 def row_partials(batch: DataFrame) -> DataFrame:
@@ -90,7 +96,7 @@ def quality_table(spark: SparkSession, table_dir: str, n_columns: int) -> DataFr
     r = read_partials(spark, f"{table_dir}/rows", ROW_PARTIAL_SCHEMA).agg(
         F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"), F.coalesce(F.sum("missing_cells"), F.lit(0)).cast("bigint").alias("missing_cells")
     )
-    d = read_partials(spark, f"{table_dir}/distinct", DISTINCT_PARTIAL_SCHEMA).select("row_key").distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
+    d = distinct_digests(read_partials(spark, f"{table_dir}/distinct", DISTINCT_PARTIAL_SCHEMA)).agg(F.count(F.lit(1)).alias("n_distinct"))
     j = r.crossJoin(d)  # two one-row results
     dups = (F.col("n_rows") - F.col("n_distinct")).cast("bigint")
     out = j.select("n_rows", "missing_cells", dups.alias("duplicate_rows"))
