@@ -1,17 +1,16 @@
 """Near-duplicate texts: an exact Jaccard join on word shingles.
 
 Two sets with a Jaccard similarity of at least ``t`` share an element among the first
-``n - ceil(t n) + 1`` of each, whatever order all sets are sorted in. Several orders are
-used, and a pair must pass all of them before its sets are compared in full. Every order
-puts shingles that are frequent in the corpus last (by a sketch of all counts) and
-breaks ties by a hash of its own, so boilerplate rarely makes a candidate.
-
-The first order generates candidates, the posting lists of its prefixes; the others are
-tested on short signatures of the sets, before any text moves. A list is not expanded
-into pairs. Its most typical member, the pivot, is compared with all others, and members
-that are in one component by then need no comparison. The few that the pivot's component
-did not take in meet the rest of their list in blocks, where the signatures rule out
-most pairs at once. What remains is compared in full, which makes the components exact.
+``n - ceil(t n) + 1`` of each, whatever order all sets are sorted in. The order used here
+starts with the shingles that are rarest in the corpus (by a sketch of all counts), so
+boilerplate and passages that texts have in common rarely make a candidate.
+
+Posting lists of these prefixes are not expanded into pairs. The most typical member of a
+list, the pivot, is compared with all others, and members that are in one component by
+then need no comparison. The few that the pivot's component did not take in meet the
+others of all lists with that pivot, in blocks. Short signatures of the sets rule out
+most pairs before any text moves. What remains is compared in full, which makes the
+components exact.
 
 Sets that are equal are joined beforehand and represented by their smallest document.
 Texts without words have an empty set and are linked with nothing. Rows that repeat an
@@ -37,43 +36,31 @@ from tablescope.sources.tables import read_table
 WORDS = 5
 PERCENT = 75  # least similarity
 COUNTERS = 1 << 21
-ORDERS = tuple(np.uint64(x) for x in (0x2545F4914F6CDD1D, 0x9FB21C651E98DF25, 0xA0761D6478BD642F))
+ORDER = np.uint64(0x2545F4914F6CDD1D)
+USUAL, STEPS = 32, 8  # level of a mean count, and levels for a standard deviation near it
+FREQUENT = 54  # level of counts that exceed the mean by 8 standard deviations
 BUCKET = 400_000  # postings that one task sorts together
-FLUSH = 1 << 20
-CELLS = (256, 4096)  # least and most of the histogram that bounds what two sets can share
-FILL = 8  # elements in a cell; in fuller ones, long texts that have nothing in common look alike
-MARKS = 32  # bytes that a prefix in one of the further orders leaves in a signature
-LONGEST = 320_000  # larger sets could overflow a cell and are compared without it
-BLOCK = 4096  # members of a list that meet outsiders in one task
+FLUSH = 1 << 19  # shingles that a task holds before it counts them or hands on their postings
+CELLS = 7  # bits of a signature for each element that similar sets may differ in
+LEAST_CELLS = 256
+BLOCK = 4096  # members that meet outsiders in one task
 AT_ONCE = 1 << 16  # pairs of signatures
-COUNTS = 1 << 24  # cells compared at once
+COMPARED = 1 << 21  # bytes of signatures compared at once
 TOGETHER = 250  # texts of a block that meets others in one task
 
 
 def _set_key(s: np.ndarray) -> bytes:
     """128 bits that name a set."""
-    return np.array([len(s) and mix(s).sum(), len(s) and mix(s ^ ORDERS[0]).sum()], np.uint64).tobytes()
-
-
-def _cells(n: np.ndarray) -> np.ndarray:
-    """How many cells the histogram of a set of ``n`` has: a power of two."""
-    return np.clip(np.exp2(np.ceil(np.log2(np.maximum(n, 1) / FILL))), *CELLS).astype(np.int64)
+    return np.array([len(s) and mix(s).sum(), len(s) and mix(s ^ ORDER).sum()], np.uint64).tobytes()
 
 
 def signature(shingles: np.ndarray, percent: int) -> bytes:
-    """How many of a set's elements fall into each cell of their hash, and a bitmap of its
-    prefix for each further order."""
-    cells = int(_cells(np.int64(len(shingles))))
-    parts = [np.minimum(np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells), 255).astype(np.uint8)]
-    for order in ORDERS[1:]:
-        place = mix(shingles ^ order)
-        size = _prefix_size(len(shingles), percent)
-        if size < len(place):
-            place = np.partition(place, size - 1)[:size]
-        marks = np.zeros(8 * MARKS, bool)
-        marks[place & np.uint64(8 * MARKS - 1)] = True
-        parts.append(np.packbits(marks))
-    return np.concatenate(parts).tobytes()
+    """For each cell of the elements' hash a bit: whether an odd number of them falls there.
+    Every element that only one of two sets has flips one bit, so the sets differ in at
+    least as many elements as their signatures in bits."""
+    differ = 2 * len(shingles) * (100 - percent) // (100 + percent)
+    cells = max(1 << (CELLS * differ).bit_length(), LEAST_CELLS)
+    return np.packbits(np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1).tobytes()
 
 
 def _prefix_size(n: int, percent: int) -> int:
@@ -81,28 +68,22 @@ def _prefix_size(n: int, percent: int) -> int:
 
 
 def may_link(x: np.ndarray, y: np.ndarray, n1: np.ndarray, n2: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets with these signatures and sizes can be similar: they share no more in a
-    cell than the smaller count there, and an element of their prefixes in every order."""
+    """Whether sets with these signatures and sizes can be similar."""
     possible = (100 * n1 >= percent * n2) & (100 * n2 >= percent * n1)
-    own = _cells(n1), _cells(n2)
-    for c1, c2 in np.unique(np.stack(own)[:, possible], axis=1).T.tolist():
+    own = np.array([[len(v) for v in s] for s in (x, y)], np.int64).reshape(2, -1)
+    for c1, c2 in np.unique(own[:, possible], axis=1).T.tolist():
         alike = np.flatnonzero(possible & (own[0] == c1) & (own[1] == c2))
-        step = COUNTS // max(c1, c2)
+        step = max(COMPARED // max(c1, c2), 1)
         for rows in (alike[k : k + step] for k in range(0, len(alike), step)):
-            (p, marks), (q, others) = (_parts(s[rows], c, min(c1, c2)) for s, c in ((x, c1), (y, c2)))
-            both = np.minimum(p, q).sum(axis=1, dtype=np.int64)
-            possible[rows] = (100 * both >= percent * (n1[rows] + n2[rows] - both)) | (np.maximum(n1[rows], n2[rows]) > LONGEST)
-            possible[rows] &= (marks & others).any(axis=2).all(axis=1)
+            bits = _folded(x[rows], min(c1, c2)) ^ _folded(y[rows], min(c1, c2))
+            differ = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+            possible[rows] = (100 + percent) * differ <= (100 - percent) * (n1[rows] + n2[rows])
     return possible
 
 
-def _parts(signatures: np.ndarray, own: int, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The histograms, with their ``own`` cells added up to ``cells``, and the bitmaps by order."""
-    rows = np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
-    counts = rows[:, :own]
-    if own > cells:
-        counts = counts.reshape(len(rows), -1, cells).sum(axis=1, dtype=np.uint16)
-    return counts, rows[:, own:].reshape(len(rows), -1, MARKS)
+def _folded(signatures: np.ndarray, size: int) -> np.ndarray:
+    """The signatures as rows of ``size`` bytes, as if they had been made with fewer cells."""
+    return np.bitwise_xor.reduce(np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1, size), axis=1)
 
 
 def could_link(percent: int):
@@ -116,22 +97,24 @@ def could_link(percent: int):
 
 
 def shingle_statistics(docs: DataFrame, words: int, percent: int) -> tuple[DataFrame, np.ndarray]:
-    """Per document its set's size, key and signature; and the frequency class of each counter:
-    0 for usual shingles, more for each doubling beyond the mean."""
+    """Per document its set's size, key and signature; and the level of each counter, higher
+    for more frequent shingles. Levels are fine near the mean: where many shingles share a
+    counter, a passage of a few dozen texts raises it by a few standard deviations only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.uint32)
         names = ["doc_id", "n", "key", "signature", "sketch"]
         for batch in batches:
-            sizes, keys, signatures, pending = [], [], [], []
+            sizes, keys, signatures, pending, held = [], [], [], [], 0
             for s in shingle_sets(batch.column(1), words):
                 sizes.append(len(s))
                 keys.append(_set_key(s))
                 signatures.append(signature(s, percent))
                 pending.append(s)
-                if len(pending) == 4000:
+                held += len(s)
+                if held >= FLUSH:
                     np.add(counts, np.bincount(_counter(np.concatenate(pending)), minlength=COUNTERS), out=counts, casting="unsafe")
-                    pending = []
+                    pending, held = [], 0
             if pending:
                 np.add(counts, np.bincount(_counter(np.concatenate(pending)), minlength=COUNTERS), out=counts, casting="unsafe")
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()), pa.nulls(len(sizes), pa.binary())], names=names)
@@ -150,23 +133,24 @@ def shingle_statistics(docs: DataFrame, words: int, percent: int) -> tuple[DataF
     # at most 64 sums of one fixed size come to the driver, one after the other
     for r in rows.where("sketch is not null").select("sketch").coalesce(64).mapInArrow(add_up, "sketch binary").toLocalIterator():
         total += np.frombuffer(zlib.decompress(r.sketch), np.uint32)
-    classes = np.floor(np.log2(np.maximum(total / max(total.mean(), 8.0), 1.0))).astype(np.uint8)
-    return rows.where("n is not null").select("doc_id", "n", "key", "signature"), classes
+    mean = max(total.mean(), 1.0)
+    levels = np.clip(USUAL + STEPS * np.arcsinh((total - mean) / np.sqrt(mean)), 0, 255).astype(np.uint8)
+    return rows.where("n is not null").select("doc_id", "n", "key", "signature"), levels
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
-def prefix(shingles: np.ndarray, classes: np.ndarray, order: np.uint64, percent: int) -> np.ndarray:
-    """A set's first elements in one of the global orders, as many as a partner must meet."""
+def prefix(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """A set's first elements in the global order, as many as a partner must meet."""
     n = len(shingles)
     size = _prefix_size(n, percent)
-    place = (classes[_counter(shingles)].astype(np.uint64) << np.uint64(59)) | (mix(shingles ^ order) >> np.uint64(5))
+    place = (levels[_counter(shingles)].astype(np.uint64) << np.uint64(56)) | (mix(shingles ^ ORDER) >> np.uint64(8))
     return shingles[np.argpartition(place, size - 1)[:size]] if 0 < size < n else shingles
 
 
-def posting_lists(docs: DataFrame, classes, words: int, percent: int, buckets: int) -> DataFrame:
+def posting_lists(docs: DataFrame, levels, words: int, percent: int, buckets: int) -> DataFrame:
     """Lists of documents that share a prefix element, as rows (list, doc_id). Equal
     lists of rare elements come once; frequent ones are left to later aggregation,
     so that no task has to hold a very long list."""
@@ -179,7 +163,7 @@ def posting_lists(docs: DataFrame, classes, words: int, percent: int, buckets: i
         def flush() -> Iterator[pa.RecordBatch]:
             tokens = np.concatenate([t for _, t in held])
             docs = np.repeat(np.array([d for d, _ in held], np.int64), [len(t) for _, t in held])
-            common = classes.value[_counter(tokens)] > 0
+            common = levels.value[_counter(tokens)] >= FREQUENT
             bucket = (np.where(common, mix(docs.view(np.uint64)), tokens) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             tokens, docs, common = tokens[order], docs[order], common[order]
@@ -195,7 +179,7 @@ def posting_lists(docs: DataFrame, classes, words: int, percent: int, buckets: i
                 if doc is None or not len(s) or (key := _set_key(s)) in seen:
                     continue
                 seen.add(key)
-                held.append((doc, prefix(s, classes.value, ORDERS[0], percent)))
+                held.append((doc, prefix(s, levels.value, percent)))
                 size += len(held[-1][1])
                 if size >= FLUSH:
                     yield from flush()
@@ -233,15 +217,16 @@ def posting_lists(docs: DataFrame, classes, words: int, percent: int, buckets: i
 
 
 def meeting_places(pairs: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) with the ``cell`` in which their texts meet. Texts that pairs connect
-    share a cell, so each moves once, however many partners it has. A large family is dealt
-    into blocks, and each two blocks have a cell of their own."""
-    family = stage(connected_components(pairs), "jaccard-families")
-    blocks = family.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).alias("blocks"))
-    place = stage(family.join(blocks, "component").select("node", "component", F.pmod(F.xxhash64("node"), "blocks").alias("block")), "jaccard-places")
-    one = place.select(F.col("node").alias("a"), "component", F.col("block").alias("i"))
-    other = place.select(F.col("node").alias("b"), F.col("block").alias("j"))
-    return pairs.join(one, "a").join(other, "b").select(F.xxhash64("component", F.least("i", "j"), F.greatest("i", "j")).alias("cell"), "a", "b")
+    """``pairs`` (a, b) with the ``cell`` in which their texts meet. A text and all its partners
+    share a cell named by the smallest of them, so that most texts move once, however many
+    partners they have. A large cell is dealt into blocks, and each two blocks have their own."""
+    ends = pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = stage(ends.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), "jaccard-least")
+    one, other = (least.select(F.col("a").alias(i), F.col("least").alias(f"least_{i}")) for i in ("a", "b"))
+    met = stage(pairs.join(one, "a").join(other, "b").select("a", "b", F.least("least_a", "least_b").alias("family")), "jaccard-families")
+    sizes = met.select("family", F.explode(F.array("a", "b")).alias("node")).distinct().groupBy("family").agg(F.ceil(F.count(F.lit(1)) / TOGETHER).alias("blocks"))
+    i, j = (F.pmod(F.xxhash64(c), "blocks") for c in ("a", "b"))
+    return met.join(sizes, "family").select(F.xxhash64("family", F.least(i, j), F.greatest(i, j)).alias("cell"), "a", "b")
 
 
 def compare(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -274,9 +259,9 @@ def compare(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Data
 
 
 def meet_in_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that signatures allow between different components ``g`` of a list.
-    ``members`` (list, rep, n, signature, g, out, size): of each pair one at least is ``out``.
-    Those go to every block of their list, and only pairs that may link leave the task."""
+    """Pairs (a, b) that signatures allow between different components ``g`` of the members
+    of one ``pivot``. ``members`` (pivot, rep, n, signature, g, out, size): of each pair one at
+    least is ``out``. Those go to every block, and only pairs that may link leave the task."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held = None, []
@@ -309,16 +294,16 @@ def meet_in_blocks(members: DataFrame, percent: int) -> DataFrame:
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     rows = members.withColumn("guest", F.lit(False)).withColumn("block", F.pmod(F.xxhash64("rep"), blocks).cast("int"))
     guests = members.where("out").withColumn("guest", F.lit(True)).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rows = rows.unionByName(guests).select("list", "block", "rep", "n", "g", "out", "guest", "signature")
-    rows = rows.repartition("list", "block").sortWithinPartitions("list", "block", "guest")
+    rows = rows.unionByName(guests).select("pivot", "block", "rep", "n", "g", "out", "guest", "signature")
+    rows = rows.repartition("pivot", "block").sortWithinPartitions("pivot", "block", "guest")
     return rows.mapInArrow(meet, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Per document: doc_id, the size of its shingle set, and the smallest document
     reachable over links of at least ``percent`` similarity."""
-    sizes, classes = shingle_statistics(docs, words, percent)
-    classes = docs.sparkSession.sparkContext.broadcast(classes)
+    sizes, levels = shingle_statistics(docs, words, percent)
+    levels = docs.sparkSession.sparkContext.broadcast(levels)
     same = sizes.where("n > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("signature").alias("signature"))
     same = stage(same, "jaccard-same")
     of = stage(sizes.select("doc_id", "n", "key").join(same.select("key", "rep"), "key", "left").select("doc_id", "n", "rep"), "jaccard-of")
@@ -326,7 +311,7 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     buckets = int(total * (100 - percent) / 100 / BUCKET) + 1
     buckets = max(buckets, docs.sparkSession.sparkContext.defaultParallelism)
-    lists = stage(posting_lists(docs, classes, words, percent, buckets), "jaccard-postings")
+    lists = stage(posting_lists(docs, levels, words, percent, buckets), "jaccard-postings")
     members = stage(lists.join(of.where("rep is not null").select("doc_id", "rep").distinct(), "doc_id").select("list", "rep").distinct(), "jaccard-lists")
 
     # a text that others were made from shares lists with more of them than they do with each other
@@ -343,13 +328,17 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     links = compare(docs, pairs, words, percent)
     groups = stage(connected_components(links), "jaccard-groups")
 
-    # members that the pivot's component did not take in, and whom they might still match
-    rest = spokes.join(groups.select(F.col("node").alias("rep"), F.col("component").alias("g")), "rep", "left").withColumn("g", F.coalesce("g", "rep"))
+    # members that the pivot's component did not take in, and whom they might still match;
+    # texts that share a passage share many lists, but mostly one pivot
+    rest = spokes.where("rep <> pivot").select("pivot", "rep").distinct()
+    rest = rest.join(groups.select(F.col("node").alias("rep"), F.col("component").alias("g")), "rep", "left").withColumn("g", F.coalesce("g", "rep"))
     rest = rest.join(groups.select(F.col("node").alias("pivot"), F.col("component").alias("pg")), "pivot", "left").withColumn("out", F.col("g") != F.coalesce("pg", "pivot"))
-    rest = stage(rest.select("list", "rep", "size", "g", "out"), "jaccard-rest")
-    rest = rest.join(rest.where("out").select("list").distinct(), "list", "left_semi").join(same.select("rep", "n", "signature"), "rep")
+    rest = stage(rest.select("pivot", "rep", "g", "out"), "jaccard-rest")
+    open_ones = rest.groupBy("pivot").agg(F.count(F.lit(1)).alias("size"), F.max("out").alias("any")).where("any and size > 1").select("pivot", "size")
+    rest = rest.join(open_ones, "pivot").join(same.select("rep", "n", "signature"), "rep")
     more = stage(meet_in_blocks(rest, percent).join(pairs, ["a", "b"], "left_anti"), "jaccard-more")
-    groups = connected_components(links.unionByName(compare(docs, more, words, percent)))
+    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(known.unionByName(compare(docs, more, words, percent)))
 
     found = of.join(groups.select(F.col("node").alias("rep"), "component"), "rep", "left")
     return found.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "rep", "doc_id").alias("component_id"))

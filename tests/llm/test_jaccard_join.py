@@ -96,3 +96,16 @@ def test_signatures_tell_long_texts_apart():
         size, other = np.array([len(a)]), np.array([len(near)])
         assert not jaccard_join.may_link(x, y, size, np.array([len(b)]), 75)[0]
         assert jaccard_join.may_link(x, z, size, other, 75)[0] and jaccard_join.may_link(z, x, other, size, 75)[0]
+
+
+def test_signatures_tell_near_misses_from_links():
+    """Texts made from one template that differ a little too much: 322 of 396 shingles shared."""
+    random = np.random.default_rng(11)
+    shared = random.integers(0, 1 << 63, 396, dtype=np.uint64)
+    sets = [np.sort(np.concatenate([shared[:322], random.integers(0, 1 << 63, 74, dtype=np.uint64)])) for _ in range(40)]
+    signs = np.array([jaccard_join.signature(s, 75) for s in sets], object)
+    i, j = np.triu_indices(len(sets), 1)
+    n = np.full(len(i), 396)
+    assert jaccard_join.may_link(signs[i], signs[j], n, n, 75).mean() < 0.1
+    near = np.array([jaccard_join.signature(np.sort(np.concatenate([s[:366], random.integers(0, 1 << 63, 30, dtype=np.uint64)])), 75) for s in sets], object)
+    assert jaccard_join.may_link(signs, near, n[:40], n[:40], 75).all()
