@@ -2,7 +2,7 @@
 
 Words are runs of bytes other than ASCII white space, with A-Z in lower case. A
 word's hash is a polynomial of its bytes over the 64-bit integers, so the words of
-a megabyte of text take a few passes over arrays instead of a loop.
+many texts take a few passes over arrays instead of a loop.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 
 from tablescope.llm.frames import text_chunks
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18  # of text at once, which bounds the arrays of each step
 
 _random = np.random.default_rng(20240229)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -42,7 +42,7 @@ class _Powers:
 
     def reach(self, n: int) -> None:
         if n > len(self.up):
-            size = max(n, CHUNK_BYTES * 2)
+            size = max(1 << (n - 1).bit_length(), CHUNK_BYTES)
             ones = np.ones(size, np.uint64)
             self.up, self.down = ones.copy(), ones
             self.up[1:], self.down[1:] = np.uint64(_BASE), np.uint64(_INVERSE)

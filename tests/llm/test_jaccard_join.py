@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 
 from tablescope.llm import jaccard_join
@@ -109,3 +111,14 @@ def test_signatures_tell_near_misses_from_links():
     assert jaccard_join.may_link(signs[i], signs[j], n, n, 75).mean() < 0.1
     near = np.array([jaccard_join.signature(np.sort(np.concatenate([s[:366], random.integers(0, 1 << 63, 30, dtype=np.uint64)])), 75) for s in sets], object)
     assert jaccard_join.may_link(signs, near, n[:40], n[:40], 75).all()
+
+
+def test_many_signatures_are_compared_in_little_memory():
+    random = np.random.default_rng(3)
+    one = jaccard_join.signature(np.unique(random.integers(0, 1 << 63, 30_000, dtype=np.uint64)), 75)
+    x, n = np.array([one] * 20_000, object), np.full(20_000, 30_000)
+    tracemalloc.start()
+    assert jaccard_join.may_link(x, x, n, n, 75).all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 16 << 20
